@@ -125,7 +125,7 @@ def _ordered_payload(body: Column, payload_map: Column) -> Column:
     entries = F.map_entries(payload_map)
 
     def pos(e):
-        return F.locate(F.concat(F.lit("<"), e["key"], F.lit(">")), body, start)
+        return F.position(F.concat(F.lit("<"), e["key"], F.lit(">")), body, start)
 
     return F.array_sort(entries, lambda a, b: (pos(a) - pos(b)).cast("int"))
 

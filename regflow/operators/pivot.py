@@ -112,7 +112,7 @@ def _coded_entries(decoded_long: DataFrame, name_col: Column, keys: Sequence[str
         F.trim("value_text").alias("_v"),
         F.trim("choice_text").alias("_t"),
         text_key("type_code").alias("_type_key"),
-    )
+    ).filter(F.col("_name").isNotNull())
     return rows.groupBy(*_group_keys(keys), F.col("_type_key"), F.col("_name")).agg(
         *_group_display(keys),
         F.max(F.when(F.col("_v").isNotNull(), F.struct("_v", "_t"))).alias("_best"),

@@ -268,24 +268,34 @@ def _cell_key(c: DataFrame) -> Column:
     return F.coalesce(c["n"].cast("string"), c["t"].cast("string"), c["s"])
 
 
-def match_atoms(atoms: DataFrame, cells: DataFrame) -> DataFrame:
-    """(doc_id, filter_id, result_table, _row) for every atom and cell that satisfy it."""
+def match_atoms(atoms: DataFrame, cells: DataFrame, by_table: bool = False) -> DataFrame:
+    """(doc_id, filter_id, result_table, _row) for every atom and cell that satisfy it.
+
+    With ``by_table`` the cells of several datasets are matched in one pass: an atom only meets
+    cells whose ``result_table`` is its dataset.
+    """
     fields_used = atoms.select(F.col("field").alias("_uf")).distinct()
     cells = cells.join(fields_used, cells["field"] == fields_used["_uf"], "left_semi")
+
+    def same_table(c: DataFrame, a: DataFrame):
+        return (c["result_table"] == a["dataset"]) if by_table else F.lit(True)
+
     out = []
 
     # equal / = / in: one key per value (equal and = use the first value only).
     eq = atoms.filter(F.col("type").isin("equal", "=", "in"))
     eq_vals = F.when(F.col("type") == "in", F.col("values")).otherwise(F.slice("values", 1, 1))
-    eq = eq.select("doc_id", "filter_id", F.col("field").alias("_af"), F.explode(eq_vals).alias("_v"), "col_type")
-    eq = eq.select("doc_id", "filter_id", "_af", _value_key(F.col("_v"), F.col("col_type")).alias("_key")).distinct()
+    eq = eq.select("doc_id", "dataset", "filter_id", F.col("field").alias("_af"), F.explode(eq_vals).alias("_v"), "col_type")
+    eq = eq.select("doc_id", "dataset", "filter_id", "_af", _value_key(F.col("_v"), F.col("col_type")).alias("_key")).distinct()
     ck = cells.select("result_table", "_row", "field", _cell_key(cells).alias("_ckey"))
     out.append(
-        ck.join(eq, (ck["field"] == eq["_af"]) & (ck["_ckey"] == eq["_key"]), "inner").select("doc_id", "filter_id", "result_table", "_row")
+        ck.join(eq, (ck["field"] == eq["_af"]) & (ck["_ckey"] == eq["_key"]) & same_table(ck, eq), "inner").select(
+            "doc_id", "filter_id", "result_table", "_row"
+        )
     )
 
     # like: n-gram of the longest literal part of the lower-case pattern.
-    lk = atoms.filter(F.col("type") == "like").select("doc_id", "filter_id", F.col("field").alias("_af"), F.lower(F.col("values")[0]).alias("_p"))
+    lk = atoms.filter(F.col("type") == "like").select("doc_id", "dataset", "filter_id", F.col("field").alias("_af"), F.lower(F.col("values")[0]).alias("_p"))
     chunks = F.split(F.col("_p"), "[%_]")
     longest = F.aggregate(chunks, F.lit(""), lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
     lk = lk.withColumn("_gram", F.substring(longest, 1, 3)).withColumn("_g", F.length("_gram"))
@@ -297,15 +307,17 @@ def match_atoms(atoms: DataFrame, cells: DataFrame) -> DataFrame:
     n_grams = F.greatest(F.length("s") - F.col("_lg") + F.lit(1), F.lit(0))
     grams = F.array_distinct(F.transform(F.array_repeat(F.lit(0), n_grams), lambda _, i: F.substr(F.col("s"), i + 1, F.col("_lg"))))
     cg = cg.select("result_table", "_row", "field", "s", F.col("_lg"), F.explode(grams).alias("_cgram"))
-    cand = cg.join(keyed, (cg["field"] == keyed["_af"]) & (cg["_lg"] == keyed["_g"]) & (cg["_cgram"] == keyed["_gram"]), "inner")
+    cand = cg.join(
+        keyed, (cg["field"] == keyed["_af"]) & (cg["_lg"] == keyed["_g"]) & (cg["_cgram"] == keyed["_gram"]) & same_table(cg, keyed), "inner"
+    )
     out.append(cand.filter(F.like(F.col("s"), F.col("_pattern"))).select("doc_id", "filter_id", "result_table", "_row").distinct())
     wild = lk.filter(F.col("_g") == 0)
-    wc = cells.join(wild, cells["field"] == wild["_af"], "inner").filter(F.like(F.col("s"), F.col("_pattern")))
+    wc = cells.join(wild, (cells["field"] == wild["_af"]) & same_table(cells, wild), "inner").filter(F.like(F.col("s"), F.col("_pattern")))
     out.append(wc.select("doc_id", "filter_id", "result_table", "_row"))
 
     # between: expand each range to the buckets it covers, join, then check the exact range.
     bt = atoms.filter(F.col("type") == "between").select(
-        "doc_id", "filter_id", F.col("field").alias("_af"), "col_type", F.col("values")[0].alias("_lo"), F.col("values")[1].alias("_hi")
+        "doc_id", "dataset", "filter_id", F.col("field").alias("_af"), "col_type", F.col("values")[0].alias("_lo"), F.col("values")[1].alias("_hi")
     )
     is_num = F.col("col_type").isin("integer", "number")
     is_time = F.col("col_type") == "timestamp"
@@ -325,7 +337,7 @@ def match_atoms(atoms: DataFrame, cells: DataFrame) -> DataFrame:
         "result_table", "_row", "field", "s", "n", "t",
         F.when(F.col("n").isNotNull(), number_bucket(F.col("n"))).when(F.col("t").isNotNull(), time_bucket(F.col("t"))).otherwise(text_bucket(F.col("s"))).alias("_cb"),
     )
-    bc = cb.join(bt, (cb["field"] == bt["_af"]) & (cb["_cb"] == bt["_bucket"]), "inner")
+    bc = cb.join(bt, (cb["field"] == bt["_af"]) & (cb["_cb"] == bt["_bucket"]) & same_table(cb, bt), "inner")
     in_range = (
         F.when(is_num, F.col("n").between(F.col("_lo_n"), F.col("_hi_n")))
         .when(is_time, F.col("t").between(F.col("_lo_t"), F.col("_hi_t")))
@@ -339,11 +351,17 @@ def match_atoms(atoms: DataFrame, cells: DataFrame) -> DataFrame:
     return result
 
 
-def answer_rows(valid: DataFrame, dataset: Dataset, fields: DataFrame) -> DataFrame:
-    """(doc_id, result_table, _row) of every valid request on ``dataset`` and row it selects."""
-    mine = valid.filter(F.col("dataset") == F.lit(dataset.name))
-    atoms = atoms_of(mine, fields).drop("dataset")
-    matches = match_atoms(atoms, dataset.cells).distinct()
+def answer_rows(valid: DataFrame, dataset: Dataset, fields: DataFrame, names: tuple[str, ...] | None = None) -> DataFrame:
+    """(doc_id, result_table, _row) of every valid request and row it selects.
+
+    ``dataset`` may hold the rows of several datasets at once (``names``), each row's
+    ``result_table`` being its dataset's name; they are then matched in one pass.
+    """
+    names = names or (dataset.name,)
+    by_table = len(names) > 1 or names[0] != dataset.name
+    mine = valid.filter(F.col("dataset").isin(list(names)))
+    atoms = atoms_of(mine, fields)
+    matches = match_atoms(atoms, dataset.cells, by_table=by_table).distinct()
     groups = mine.select("doc_id", F.posexplode("dnf").alias("_conj", "_ids")).select(
         "doc_id", "_conj", F.size("_ids").alias("_need"), F.explode("_ids").alias("filter_id")
     )
@@ -355,8 +373,9 @@ def answer_rows(valid: DataFrame, dataset: Dataset, fields: DataFrame) -> DataFr
         .select("doc_id", "result_table", "_row")
         .distinct()
     )
-    take_all = mine.filter(F.size("dnf") == 0).select("doc_id", F.lit(dataset.name).alias("_ds"))
-    rows = dataset.rows.select("result_table", "_row", F.lit(dataset.name).alias("_ds"))
+    take_all = mine.filter(F.size("dnf") == 0).select("doc_id", F.col("dataset").alias("_ds"))
+    ds_of = F.col("result_table") if by_table else F.lit(dataset.name)
+    rows = dataset.rows.select("result_table", "_row", ds_of.alias("_ds"))
     everything = take_all.join(rows, "_ds", "inner").select("doc_id", "result_table", "_row")
     return selected.unionByName(everything)
 
