@@ -120,7 +120,7 @@ def _coded_entries(decoded_long: DataFrame, name_col: Column, keys: Sequence[str
     )
 
 
-def pivot_coded(decoded_long: DataFrame, asset_field: DataFrame, keys: Sequence[str] = IDENTITY_KEYS) -> DataFrame:
+def pivot_coded(decoded_long: DataFrame, asset_field: DataFrame, keys: Sequence[str] = IDENTITY_KEYS, keep_keys: bool = False) -> DataFrame:
     """Wide rows per asset type: ``fields`` maps each trimmed tag of the type's fields to the
     greatest trimmed value among the group's rows of that tag (else ``""``); a combobox tag also
     maps ``<tag>_tekst`` to the display text of that same row (``""`` when unmatched), so code
@@ -146,9 +146,15 @@ def pivot_coded(decoded_long: DataFrame, asset_field: DataFrame, keys: Sequence[
     return joined.select(
         *[F.coalesce(F.col(k), F.lit("")).alias(k) for k in keys],
         F.map_concat(value_map, text_map).alias("fields"),
+        *(kcols if keep_keys else []),
     )
 
 
+def group_key_columns(keys: Sequence[str] = IDENTITY_KEYS) -> list[Column]:
+    """The pivot group key of value rows (``_k_<column>``), as :func:`pivot_coded` groups."""
+    return _group_keys(keys)
+
+
 def pivot_by_field_id(decoded_long: DataFrame, asset_field: DataFrame, keys: Sequence[str] = IDENTITY_KEYS) -> DataFrame:
     """As :func:`pivot_coded`, but columns are named ``<label>_<field id>`` (and
     ``<label>_<field id>_tekst`` for comboboxes), so equal labels of different fields stay apart."""
