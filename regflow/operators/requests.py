@@ -44,6 +44,9 @@ REQUEST_SCHEMA = (
 
 DATASETS = ("buildings", "properties", "people", "installations", "building_attributes")
 
+# Salt buckets for requests that take every row of a dataset (see answer_rows).
+TAKE_ALL_SALTS = 64
+
 
 # ---- reading requests ----------------------------------------------------------------------
 
@@ -373,10 +376,13 @@ def answer_rows(valid: DataFrame, dataset: Dataset, fields: DataFrame, names: tu
         .select("doc_id", "result_table", "_row")
         .distinct()
     )
+    # Requests without filters take every row of their dataset. The dataset name is one hot
+    # key, so rows are spread over salt buckets and each such request is copied to every bucket.
     take_all = mine.filter(F.size("dnf") == 0).select("doc_id", F.col("dataset").alias("_ds"))
+    take_all = take_all.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(TAKE_ALL_SALTS - 1))))
     ds_of = F.col("result_table") if by_table else F.lit(dataset.name)
-    rows = dataset.rows.select("result_table", "_row", ds_of.alias("_ds"))
-    everything = take_all.join(rows, "_ds", "inner").select("doc_id", "result_table", "_row")
+    rows = dataset.rows.select("result_table", "_row", ds_of.alias("_ds"), F.pmod(F.xxhash64("_row"), F.lit(TAKE_ALL_SALTS)).alias("_salt"))
+    everything = take_all.join(rows, ["_ds", "_salt"], "inner").select("doc_id", "result_table", "_row")
     return selected.unionByName(everything)
 
 

@@ -48,7 +48,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df, spark: SparkSession, name: str):
+def cut_lineage(df, spark: SparkSession, name: str, partition_by: tuple[str, ...] = ()):
     """Materialise ``df`` as parquet under the checkpoint root and read it back.
 
     Used where a plan is reused by several writes (one per asset type, one per request), so the
@@ -56,5 +56,8 @@ def cut_lineage(df, spark: SparkSession, name: str):
     the sources.
     """
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return spark.read.parquet(path)
