@@ -47,6 +47,10 @@ DATASETS = ("buildings", "properties", "people", "installations", "building_attr
 # Salt buckets for requests that take every row of a dataset (see answer_rows).
 TAKE_ALL_SALTS = 64
 
+# Up to this many like patterns are broadcast and tested against every distinct value of their
+# field; more patterns are matched through n-gram keys instead.
+LIKE_BROADCAST_LIMIT = 1024
+
 
 # ---- reading requests ----------------------------------------------------------------------
 
@@ -278,7 +282,12 @@ def match_atoms(atoms: DataFrame, cells: DataFrame, by_table: bool = False) -> D
     cells whose ``result_table`` is its dataset.
     """
     fields_used = atoms.select(F.col("field").alias("_uf")).distinct()
-    cells = cells.join(fields_used, cells["field"] == fields_used["_uf"], "left_semi")
+    row_cells = cells.join(fields_used, cells["field"] == fields_used["_uf"], "left_semi").filter(F.col("s").isNotNull())
+    row_cells = row_cells.withColumn("_vk", _cell_key(row_cells))
+    # Atoms are matched against the distinct values of each field (names, types and codes
+    # repeat across many rows); matched values are joined back to their rows at the end. In
+    # this frame ``_row`` holds the value key.
+    cells = row_cells.select("result_table", "field", "s", "n", "t", "_vk").distinct().withColumn("_row", F.col("_vk"))
 
     def same_table(c: DataFrame, a: DataFrame):
         return (c["result_table"] == a["dataset"]) if by_table else F.lit(True)
@@ -293,7 +302,7 @@ def match_atoms(atoms: DataFrame, cells: DataFrame, by_table: bool = False) -> D
     ck = cells.select("result_table", "_row", "field", _cell_key(cells).alias("_ckey"))
     out.append(
         ck.join(eq, (ck["field"] == eq["_af"]) & (ck["_ckey"] == eq["_key"]) & same_table(ck, eq), "inner").select(
-            "doc_id", "filter_id", "result_table", "_row"
+            "doc_id", "filter_id", "result_table", "field", "_row"
         )
     )
 
@@ -305,18 +314,24 @@ def match_atoms(atoms: DataFrame, cells: DataFrame, by_table: bool = False) -> D
     pattern = F.concat(F.lit("%"), F.replace(F.col("_p"), F.lit("\\"), F.lit("\\\\")), F.lit("%"))
     lk = lk.withColumn("_pattern", pattern)
     keyed = lk.filter(F.col("_g") > 0)
-    lengths = keyed.select(F.col("_af").alias("_lf"), F.col("_g").alias("_lg")).distinct()
-    cg = cells.join(lengths, cells["field"] == lengths["_lf"], "inner")
-    n_grams = F.greatest(F.length("s") - F.col("_lg") + F.lit(1), F.lit(0))
-    grams = F.array_distinct(F.transform(F.array_repeat(F.lit(0), n_grams), lambda _, i: F.substr(F.col("s"), i + 1, F.col("_lg"))))
-    cg = cg.select("result_table", "_row", "field", "s", F.col("_lg"), F.explode(grams).alias("_cgram"))
-    cand = cg.join(
-        keyed, (cg["field"] == keyed["_af"]) & (cg["_lg"] == keyed["_g"]) & (cg["_cgram"] == keyed["_gram"]) & same_table(cg, keyed), "inner"
-    )
-    out.append(cand.filter(F.like(F.col("s"), F.col("_pattern"))).select("doc_id", "filter_id", "result_table", "_row").distinct())
+    if keyed.count() <= LIKE_BROADCAST_LIMIT:
+        # Few patterns (counted above): send them to every task and test each distinct value
+        # against the patterns of its own field; the work is values x patterns-per-field.
+        cand = cells.join(F.broadcast(keyed), (cells["field"] == keyed["_af"]) & same_table(cells, keyed), "inner")
+    else:
+        # Many patterns: meet values and patterns on a shared n-gram instead.
+        lengths = keyed.select(F.col("_af").alias("_lf"), F.col("_g").alias("_lg")).distinct()
+        cg = cells.join(lengths, cells["field"] == lengths["_lf"], "inner")
+        n_grams = F.greatest(F.length("s") - F.col("_lg") + F.lit(1), F.lit(0))
+        grams = F.array_distinct(F.transform(F.array_repeat(F.lit(0), n_grams), lambda _, i: F.substr(F.col("s"), i + 1, F.col("_lg"))))
+        cg = cg.select("result_table", "_row", "field", "s", F.col("_lg"), F.explode(grams).alias("_cgram"))
+        cand = cg.join(
+            keyed, (cg["field"] == keyed["_af"]) & (cg["_lg"] == keyed["_g"]) & (cg["_cgram"] == keyed["_gram"]) & same_table(cg, keyed), "inner"
+        )
+    out.append(cand.filter(F.like(F.col("s"), F.col("_pattern"))).select("doc_id", "filter_id", "result_table", "field", "_row").distinct())
     wild = lk.filter(F.col("_g") == 0)
     wc = cells.join(wild, (cells["field"] == wild["_af"]) & same_table(cells, wild), "inner").filter(F.like(F.col("s"), F.col("_pattern")))
-    out.append(wc.select("doc_id", "filter_id", "result_table", "_row"))
+    out.append(wc.select("doc_id", "filter_id", "result_table", "field", "_row"))
 
     # between: expand each range to the buckets it covers, join, then check the exact range.
     bt = atoms.filter(F.col("type") == "between").select(
@@ -346,12 +361,17 @@ def match_atoms(atoms: DataFrame, cells: DataFrame, by_table: bool = False) -> D
         .when(is_time, F.col("t").between(F.col("_lo_t"), F.col("_hi_t")))
         .otherwise(F.col("s").between(F.col("_lo_s"), F.col("_hi_s")))
     )
-    out.append(bc.filter(F.coalesce(in_range, F.lit(False))).select("doc_id", "filter_id", "result_table", "_row"))
+    out.append(bc.filter(F.coalesce(in_range, F.lit(False))).select("doc_id", "filter_id", "result_table", "field", "_row"))
 
     result = out[0]
     for part in out[1:]:
         result = result.unionByName(part)
-    return result
+    matched = result.distinct().withColumnRenamed("_row", "_mvk")
+    back = row_cells.select(F.col("result_table").alias("_rt"), F.col("field").alias("_rf"), F.col("_vk").alias("_bvk"), "_row")
+    joined = matched.join(
+        back, (matched["result_table"] == back["_rt"]) & (matched["field"] == back["_rf"]) & (matched["_mvk"] == back["_bvk"]), "inner"
+    )
+    return joined.select("doc_id", "filter_id", "result_table", "_row")
 
 
 def answer_rows(valid: DataFrame, dataset: Dataset, fields: DataFrame, names: tuple[str, ...] | None = None) -> DataFrame:

@@ -22,12 +22,7 @@ def _brute_force(spark, sources: rp.RequestSources, req) -> set:
         for r in stringify(filter_template(df, filters, template)).collect():
             out.add((req["dataset"], canon(r.asDict())))
     elif req["dataset"] == "installations":
-        wide = sources.installations()
-        tables = [r[0] for r in wide.select("table_name").distinct().collect()]
-        for t in tables:
-            part = wide.filter(F.col("table_name") == t)
-            tags = sorted({k for r in part.select(F.explode(F.map_keys("fields"))).collect() for k in r})
-            flat = part.select(*IDENTITY_KEYS, *[F.col("fields")[k].alias(k) for k in tags])
+        for t, flat in _type_tables(sources).items():
             if any(f.field not in flat.columns for f in filters if str(f.id) in template):
                 continue
             for r in filter_template(flat, filters, template).collect():
@@ -49,6 +44,23 @@ def _brute_force(spark, sources: rp.RequestSources, req) -> set:
     return out
 
 
+_TABLES: dict = {}
+
+
+def _type_tables(sources: rp.RequestSources) -> dict:
+    """Each per-type table as its own frame with one column per tag (cached per folder)."""
+    if sources.base_dir not in _TABLES:
+        wide = sources.installations().cache()
+        tags_of = {}
+        for r in wide.select("table_name", F.explode(F.map_keys("fields")).alias("k")).distinct().collect():
+            tags_of.setdefault(r["table_name"], set()).add(r["k"])
+        _TABLES[sources.base_dir] = {
+            t: wide.filter(F.col("table_name") == t).select(*IDENTITY_KEYS, *[F.col("fields")[k].alias(k) for k in sorted(tags)]).cache()
+            for t, tags in tags_of.items()
+        }
+    return _TABLES[sources.base_dir]
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_answers_equal_one_request_at_a_time(spark, request, which):
     base = request.getfixturevalue(which)
@@ -62,3 +74,14 @@ def test_answers_equal_one_request_at_a_time(spark, request, which):
     assert requests, "the inbox holds valid requests"
     for req in requests:
         assert got.get(req["doc_id"], set()) == _brute_force(spark, sources, req), req["doc_id"]
+
+
+def test_ngram_path_equals_broadcast_path(spark, small_dir, monkeypatch):
+    from regflow.operators import requests as rq
+
+    def rows():
+        return {(a.doc_id, a.result_table, canon(a.row)) for a in rp.answer_requests(spark, small_dir).collect()}
+
+    broadcast = rows()
+    monkeypatch.setattr(rq, "LIKE_BROADCAST_LIMIT", -1)
+    assert rows() == broadcast
