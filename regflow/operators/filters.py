@@ -77,7 +77,7 @@ def filter_between(df: DataFrame, column: str, low: str, high: str) -> Column:
 
 
 def filter_predicate(df: DataFrame, f: Filter) -> Column:
-    """The predicate of one filter; a null cell fails (false, never null)."""
+    """The predicate of one filter; a null cell fails (the predicate is null, never true)."""
     if f.field not in df.columns:
         raise ValueError(f"filter {f.id}: unknown field {f.field!r}")
     if f.type in ("equal", "="):
@@ -96,7 +96,10 @@ def filter_predicate(df: DataFrame, f: Filter) -> Column:
         pred = filter_between(df, f.field, f.values[0], f.values[1])
     else:
         raise ValueError(f"filter {f.id}: unknown type {f.type!r}")
-    return F.coalesce(pred, F.lit(False))
+    # Null on a null cell, which drops the row like false: templates have no NOT, so a null
+    # can never turn into a match. Leaving the predicate bare lets Parquet take typed ranges
+    # and lists as pushed filters.
+    return pred
 
 
 def template_predicate(df: DataFrame, filters: Sequence[Filter], template: str | None) -> Column:
