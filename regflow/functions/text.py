@@ -170,3 +170,17 @@ def form_encode(c) -> Column:
     """Form-encode text in UTF-8: letters, digits and ``. - * _`` kept, space as ``+``,
     every other byte as upper-case ``%XX``."""
     return F.url_encode(col_of(c))
+
+
+# Format of the time stamp in exported file names.
+STAMP_FORMAT = "yyyy-MM-dd-HH-mm-ss"
+
+
+def load_stamp(at) -> Column:
+    """A load-time column holding one instant for the whole run."""
+    return F.lit(at).cast("timestamp")
+
+
+def file_stamp(ts) -> Column:
+    """The ``yyyy-MM-dd-HH-mm-ss`` stamp of a time, as used in exported file names."""
+    return F.date_format(col_of(ts), STAMP_FORMAT)
