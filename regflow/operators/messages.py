@@ -21,7 +21,8 @@ HEADER_NAMES = ("TIMESTAMP", "SENDER", "SENTFROM", "RECEIVER", "MOTTAKER", "TOPI
 _ROOT_AS_MAP = "RTW map<string,string>"
 
 _XML_SCHEMA = ", ".join(f"{h} string" for h in HEADER_NAMES) + ", PAYLOAD map<string,string>, _corrupt_record string"
-_XML_OPTIONS = {"rowTag": "RTW", "columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+# Element text is kept as stored (surrounding spaces included), as XPath reads it.
+_XML_OPTIONS = {"rowTag": "RTW", "columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}
 
 # An XML name: a letter or underscore, then letters, digits, dot, hyphen or underscore.
 _XML_NAME = r"^[\p{L}_][\p{L}\p{N}._-]*$"
