@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regflow.functions.text import is_combobox, text_key
+from regflow.functions.text import is_combobox, null_fallback, text_key
 
 EAV_COLUMNS = (
     "value_id",
@@ -180,7 +180,7 @@ def decoded_values(decoded_long: DataFrame) -> DataFrame:
         "estate_internal_no",
         "type_text",
         "label",
-        F.rtrim(F.coalesce("choice_text", "value_text")).alias("decoded"),
+        F.rtrim(null_fallback("choice_text", "value_text")).alias("decoded"),
         "choice_code",
         "choice_text",
     ).orderBy("label")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regflow.functions.text import PACK_SEPARATOR, field_column_name, is_combobox, text_key
+from regflow.functions.text import PACK_SEPARATOR, field_column_name, is_combobox, text_key, text_twin
 
 ATTRIBUTE_KEYS = ("building_name", "estate_name", "type_code", "type_text")
 IDENTITY_KEYS = ("building_name", "building_ref", "estate_name", "estate_internal_no", "type_code", "type_text")
@@ -229,7 +229,7 @@ def field_column_names(asset_field: DataFrame) -> DataFrame:
         "field_id",
         "type_code",
         name.alias("column_name"),
-        F.when(is_combobox("kind"), F.concat(name, F.lit("_tekst"))).alias("text_column"),
+        text_twin(name, is_combobox("kind")).alias("text_column"),
     )
 
 

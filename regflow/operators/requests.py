@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regflow.functions.text import export_text, text_key
+from regflow.functions.text import export_text, like_contains_pattern, text_key
 import regflow.functions.template as template_module
 from regflow.operators.filters import FILTER_TYPES, value_as_text
 
@@ -311,7 +311,7 @@ def match_atoms(atoms: DataFrame, cells: DataFrame, by_table: bool = False) -> D
     chunks = F.split(F.col("_p"), "[%_]")
     longest = F.aggregate(chunks, F.lit(""), lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
     lk = lk.withColumn("_gram", F.substring(longest, 1, 3)).withColumn("_g", F.length("_gram"))
-    pattern = F.concat(F.lit("%"), F.replace(F.col("_p"), F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+    pattern = like_contains_pattern(F.col("_p"))
     lk = lk.withColumn("_pattern", pattern)
     keyed = lk.filter(F.col("_g") > 0)
     if keyed.count() <= LIKE_BROADCAST_LIMIT:

@@ -34,3 +34,21 @@ def test_form_encoding_round_trip(spark):
     assert enc == "a+b*%7E.-_%C3%A6%2F%2B"
     assert spark.createDataFrame([(enc,)], "e string").select(url_decode_lenient("e")).first()[0] == "a b*~.-_æ/+"
     assert spark.createDataFrame([("100%",)], "e string").select(url_decode_lenient(F.col("e"))).first()[0] == "100%"
+
+
+def test_small_expressions(spark):
+    import datetime as dt
+
+    from regflow.functions.text import ensure_prefix, file_stamp, int_or_default, load_stamp, null_fallback, text_twin
+
+    df = spark.createDataFrame([("INST_a", " 12", "combo"), ("b", "x", None), ("https://h", None, "combo")], "t string, n string, k string")
+    got = df.select(
+        ensure_prefix("t", "inst_").alias("p"),
+        int_or_default("n", 0).alias("i"),
+        null_fallback("k", "t").alias("f"),
+        text_twin(F.col("t"), F.col("k").isNotNull()).alias("w"),
+    ).collect()
+    assert [tuple(r) for r in got] == [("INST_a", 12, "combo", "INST_a_tekst"), ("inst_b", 0, "b", None), ("inst_https://h", 0, "combo", "https://h_tekst")]
+    at = dt.datetime(2023, 11, 23, 1, 0, 14)
+    stamp = spark.range(1).select(load_stamp(at).alias("t")).select(file_stamp("t")).first()[0]
+    assert stamp == "2023-11-23-01-00-14"
