@@ -127,9 +127,11 @@ def timesheet_month_slice(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refetch_changes(flat: DataFrame) -> DataFrame:
     """For months fetched two or more times: entries added, removed or changed between the
-    previous and the latest fetch. Fetches are ranked on the small (month, fetched_at) table."""
+    previous and the latest fetch. Fetches are ranked on the small (month, fetched_at) table;
+    entries without a numeric id cannot be followed between fetches and are left out."""
     flat = flat.withColumn("month", F.trunc("period_from", "month"))
     fetches = flat.select("month", "fetched_at").distinct()
+    flat = flat.filter(F.col("ext_id").isNotNull())
     rank = Window.partitionBy("month").orderBy(F.col("fetched_at").desc())
     ranked = fetches.withColumn("_r", F.row_number().over(rank)).filter(F.col("_r") <= 2)
     entries = flat.join(ranked, ["month", "fetched_at"], "inner")
