@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regflow.llm.common import fold
+from regflow.llm.decontamination import contaminated_documents
 from regflow.llm.near_duplicates import near_duplicates
+from regflow.llm.secrets import KINDS, scan_unseen, spans_text
 from regflow.llm.toxicity import score_toxicity
 from regflow.sources.tables import read_table
 
@@ -26,3 +28,18 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     kept."""
     groups = near_duplicates(read_table(spark, base_dir, "documents"), percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents that hold a passage of the benchmark, and which."""
+    return contaminated_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numbers and places of secrets in each document. ``base_sha256`` covers the three kinds that
+    are counted."""
+    findings, _ = scan_unseen(read_table(spark, base_dir, "documents"))
+    counted = ("assign", "access", "hex")
+    kinds = F.col("spans.kind")
+    numbers = [(F.size("spans") - F.size(F.array_remove(kinds, KINDS.index(k)))).cast("long").alias(f"n_{k}") for k in counted]
+    return findings.select("doc_id", *numbers, F.sha2(spans_text(F.col("spans"), counted), 256).alias("base_sha256"), spans_text(F.col("spans"), tuple(KINDS)).alias("spans"))
