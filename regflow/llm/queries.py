@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regflow.llm.byte_bpe import decode, encode, read_ranks
 from regflow.llm.common import fold
 from regflow.llm.decontamination import contaminated_documents
 from regflow.llm.near_duplicates import near_duplicates
-from regflow.llm.secrets import KINDS, scan_unseen, spans_text
+from regflow.llm.secret_scan import KINDS, scan_unseen, spans_text
 from regflow.llm.toxicity import score_toxicity
 from regflow.sources.tables import read_table
 
@@ -43,3 +44,16 @@ def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     kinds = F.col("spans.kind")
     numbers = [(F.size("spans") - F.size(F.array_remove(kinds, KINDS.index(k)))).cast("long").alias(f"n_{k}") for k in counted]
     return findings.select("doc_id", *numbers, F.sha2(spans_text(F.col("spans"), counted), 256).alias("base_sha256"), spans_text(F.col("spans"), tuple(KINDS)).alias("spans"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of each document's token ids, and of the bytes that they decode to."""
+    return token_digests(read_table(spark, base_dir, "documents"))
+
+
+def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """For each document the number and SHA-256 of its token ids, and the SHA-256 of its text as
+    decoded from them."""
+    ranks = read_ranks(ranks_path)
+    decoded = decode(encode(docs, ranks), ranks)
+    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
