@@ -9,11 +9,15 @@ from regflow.llm.byte_bpe import decode, encode, read_ranks
 from regflow.llm.common import fold
 from regflow.llm.decontamination import contaminated_documents
 from regflow.llm.near_duplicates import near_duplicates
+from regflow.llm.quality import score_quality
 from regflow.llm.secret_scan import KINDS, scan_unseen, spans_text
+from regflow.llm.token_files import read_token_files, read_tokenizer, write_token_files
 from regflow.llm.toxicity import score_toxicity
+from regflow.session import scratch_path
 from regflow.sources.tables import read_table
 
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 
 
 def toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,3 +61,18 @@ def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     ranks = read_ranks(ranks_path)
     decoded = decode(encode(docs, ranks), ranks)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for each document. Every fifth fold of the labels is held out."""
+    trusted = read_table(spark, base_dir, "labels").filter((F.col("quality") == 1) & (fold(F.col("doc_id"), 5) != 0))
+    scored = score_quality(read_table(spark, base_dir, "documents"), trusted)
+    return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents' token ids to files, and read each document's place, number and checksum
+    of ids from them."""
+    path = scratch_path(spark, "token-files")
+    write_token_files(read_table(spark, base_dir, "documents"), read_tokenizer(), path)
+    return read_token_files(spark, path).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
