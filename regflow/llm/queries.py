@@ -9,6 +9,7 @@ from regflow.llm.byte_bpe import decode, encode, read_ranks
 from regflow.llm.common import fold
 from regflow.llm.decontamination import contaminated_documents
 from regflow.llm.near_duplicates import near_duplicates
+from regflow.llm.neighbours import nearest_neighbours
 from regflow.llm.quality import score_quality
 from regflow.llm.secret_scan import KINDS, scan_unseen, spans_text
 from regflow.llm.token_files import read_token_files, read_tokenizer, write_token_files
@@ -76,3 +77,8 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     write_token_files(read_table(spark, base_dir, "documents"), read_tokenizer(), path)
     return read_token_files(spark, path).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest_neighbours(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
