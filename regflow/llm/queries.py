@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regflow.llm.byte_bpe import decode, encode, read_ranks
 from regflow.llm.common import fold
 from regflow.llm.decontamination import contaminated_documents
+from regflow.llm.main_text import extract_main_text
 from regflow.llm.near_duplicates import near_duplicates
 from regflow.llm.neighbours import nearest_neighbours
 from regflow.llm.quality import score_quality
@@ -82,3 +83,8 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return nearest_neighbours(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of each web page, and its length in characters."""
+    return extract_main_text(read_table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
