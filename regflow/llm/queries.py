@@ -12,6 +12,7 @@ from regflow.llm.main_text import extract_main_text
 from regflow.llm.near_duplicates import near_duplicates
 from regflow.llm.neighbours import nearest_neighbours
 from regflow.llm.quality import score_quality
+from regflow.llm.repeated_text import repeated_strings
 from regflow.llm.secret_scan import KINDS, scan_unseen, spans_text
 from regflow.llm.token_files import read_token_files, read_tokenizer, write_token_files
 from regflow.llm.toxicity import score_toxicity
@@ -88,3 +89,20 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of each web page, and its length in characters."""
     return extract_main_text(read_table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each document loses when every string of 400 bytes that occurs elsewhere is removed, and
+    a digest of what is left."""
+    docs = read_table(spark, base_dir, "documents")
+    cut = repeated_strings(docs).filter("kept IS NOT NULL").select(
+        "doc_id",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    whole = docs.select("doc_id", F.length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
+    return whole.join(cut.dropDuplicates(["doc_id"]), "doc_id", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"), F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("kept_sha256", "whole").alias("kept_sha256")
+    )
