@@ -34,7 +34,7 @@ from regflow.llm.common import Remembered, batches_of
 
 # How the tokenizer splits a text before it merges bytes; ids depend on it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 32_000_000
+BLOCK_WORDS = 600_000  # distinct words of a block, at which it ends
 SHARES = 256
 
 _WORD = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
@@ -57,47 +57,54 @@ def _narrow(numbers: np.ndarray) -> bytes:
 
 
 def _widen(data: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 3 * n, codec="zstd", asbytes=True), np.uint8).reshape(3, n)
-    return planes[0] + planes[1] * np.int64(256) + planes[2] * np.int64(65536)
+    numbers = np.zeros((n, 4), np.uint8)
+    numbers[:, :3] = np.frombuffer(pa.decompress(data, 3 * n, codec="zstd", asbytes=True), np.uint8).reshape(3, n).T
+    return numbers.reshape(-1).view("<u4")
 
 
 def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = count(TaskContext.get().partitionId() << 32)
 
     def rows():
+        vocabulary, keys, order = defaultdict(count().__next__), [], []
         for batch in batches:
-            keys, texts = batch.column("key").to_pylist(), batch.column("text").to_pylist()
-            start = 0
-            while start < len(keys):
-                vocabulary = defaultdict(count().__next__)
-                size, at, order = 0, start, []
-                while at < len(keys) and (at == start or size + len(texts[at] or "") <= BLOCK_CHARS) and len(vocabulary) < 4_000_000:
-                    words = _WORD.findall(texts[at] or "")
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                for key, text in zip(part.column("key").to_pylist(), part.column("text").to_pylist()):
+                    words = _WORD.findall(text or "")
+                    keys.append(key)
                     order.append(np.fromiter(map(vocabulary.__getitem__, words), np.uint32, len(words)))
-                    size += len(texts[at] or "")
-                    at += 1
-                yield from _parts(next(numbers), keys[start:at], order, list(vocabulary))
-                start = at
+                    if len(vocabulary) >= BLOCK_WORDS:
+                        yield from _parts(next(numbers), keys, order, list(vocabulary))
+                        vocabulary, keys, order = defaultdict(count().__next__), [], []
+        if keys:
+            yield from _parts(next(numbers), keys, order, list(vocabulary))
 
     yield from batches_of(rows(), _PARTS, 64)
 
 
 def _parts(block: int, keys: list, order: list[np.ndarray], vocabulary: list[str]) -> Iterator[tuple]:
+    """The texts' row, then one row of distinct words for each share that has any. Words are
+    numbered as they first occur, so first occurrences go as 0 and the others as number + 1."""
     words = [w.encode() for w in vocabulary]
     share = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) % np.uint64(SHARES)
     lengths = np.fromiter(map(len, order), np.uint32, len(order))
-    yield block, -1, block, keys, lengths.tobytes() + share.astype(np.uint8).tobytes(), _narrow(np.concatenate(order))
+    sequence = np.concatenate(order)
+    highest = np.maximum.accumulate(sequence) if len(sequence) else sequence
+    again = np.concatenate([[False], sequence[1:] <= highest[:-1]])[: len(sequence)]
+    yield block, -1, block, keys, lengths.tobytes() + share.astype(np.uint8).tobytes(), _narrow(np.where(again, sequence + 1, 0))
     by_share = np.argsort(share, kind="stable")
     ends = np.searchsorted(share[by_share], np.arange(SHARES + 1, dtype=np.uint64))
     for s in np.flatnonzero(np.diff(ends)):
         mine = [words[i] for i in by_share[ends[s] : ends[s + 1]]]
-        yield block, int(s), int(s), None, np.fromiter(map(len, mine), np.uint32, len(mine)).tobytes(), b"".join(mine)
+        sizes = np.fromiter(map(len, mine), np.uint32, len(mine))
+        yield block, int(s), int(s), None, sizes.tobytes(), pa.compress(b"".join(mine), codec="zstd", asbytes=True)
 
 
 def _encode_words(ranks: dict[bytes, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        ids = Remembered(lambda word: np.array(encoder.encode_ordinary(word.decode()), "<u4").tobytes(), 1_000_000)
+        ids = Remembered(lambda word: np.array(encoder.encode_ordinary(word.decode()), "<u4").tobytes())
 
         def rows():
             for batch in batches:
@@ -106,7 +113,8 @@ def _encode_words(ranks: dict[bytes, int]):
                         yield tuple(r.values())
                         continue
                     ends = np.frombuffer(r["lengths"], np.uint32).cumsum().tolist()
-                    found = [ids[r["body"][a:b]] for a, b in zip([0, *ends], ends)]
+                    body = pa.decompress(r["body"], ends[-1], codec="zstd", asbytes=True)
+                    found = [ids[body[a:b]] for a, b in zip([0, *ends], ends)]
                     sizes = np.fromiter(map(len, found), np.uint32, len(found)) // 4
                     yield r["block"], r["share"], r["dealt"], None, sizes.tobytes(), _narrow(np.frombuffer(b"".join(found), "<u4"))
 
@@ -135,9 +143,12 @@ def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = len(texts["keys"])
             lengths = np.frombuffer(texts["lengths"][: 4 * n], np.uint32)
             order = _widen(texts["body"], int(lengths.sum()))
+            first = order == 0
+            order -= 1
+            order[first] = np.arange(np.count_nonzero(first))
             by_share = np.argsort(np.frombuffer(texts["lengths"][4 * n :], np.uint8), kind="stable")
             sizes = [np.frombuffer(s["lengths"], np.uint32) for s in shares]
-            ids = np.concatenate([_widen(s["body"], int(z.sum())) for s, z in zip(shares, sizes)] or [np.empty(0, np.int64)]).astype("<u4")
+            ids = np.concatenate([_widen(s["body"], int(z.sum())) for s, z in zip(shares, sizes)] or [np.empty(0, "<u4")])
             size, start = np.zeros((2, len(by_share)), np.int64)
             size[by_share] = np.concatenate(sizes or [np.empty(0, np.int64)])
             start[by_share] = size[by_share].cumsum() - size[by_share]

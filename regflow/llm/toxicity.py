@@ -148,7 +148,7 @@ def _add_features(model: _Model):
                 keys, texts = batch.column("key").to_pylist(), batch.column("text").to_pylist()
                 for at in range(0, len(texts), 500):
                     split = [set((t or "").lower().split()) for t in texts[at : at + 500]]
-                    new = list(set().union(*split) - known.keys())
+                    new = [w for w in set().union(*split) if w not in known]
                     if len(known) + len(new) > known.limit:
                         known.clear()
                         new = list(set().union(*split))
