@@ -1,8 +1,8 @@
 """Byte-level BPE over a table of texts, each distinct word encoded once.
 
 1. A task cuts its texts at white space into words (the space before a word belongs to it) and
-   numbers the distinct ones of each block of texts. It sends on the block's texts as word numbers,
-   and the distinct words apart, dealt by their hash.
+   numbers the distinct ones of each block of texts. The distinct words are dealt by their hash; the
+   texts, as word numbers, come from a second reading, so that they are shuffled only once.
 2. So all blocks' copies of a word meet in one task, which encodes it once.
 3. Each block's token ids return to the texts' word numbers, and are put together by position.
 
@@ -26,7 +26,6 @@ import pyarrow as pa
 import regex
 import tiktoken
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +33,12 @@ from regflow.llm.common import Remembered, batches_of
 
 # How the tokenizer splits a text before it merges bytes; ids depend on it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_WORDS = 600_000  # distinct words of a block, at which it ends
+BLOCK_WORDS = 200_000  # distinct words of a block, at which it ends
 SHARES = 256
 
 _WORD = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
-_PARTS = pa.schema([("block", pa.int64()), ("share", pa.int32()), ("dealt", pa.int64()), ("keys", pa.list_(pa.int64())), ("lengths", pa.binary()), ("body", pa.binary())])
-_SPARK_PARTS = "block long, share int, dealt long, keys array<long>, lengths binary, body binary"
+_PARTS = pa.schema([("block", pa.int64()), ("share", pa.int32()), ("n", pa.int64()), ("keys", pa.list_(pa.int64())), ("lengths", pa.binary()), ("body", pa.binary())])
+_SPARK_PARTS = "block long, share int, n long, keys array<long>, lengths binary, body binary"
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -62,61 +61,71 @@ def _widen(data: bytes, n: int) -> np.ndarray:
     return numbers.reshape(-1).view("<u4")
 
 
-def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    numbers = count(TaskContext.get().partitionId() << 32)
+def _split_blocks(parts):
+    """Cut the task's texts into blocks, and give each block's rows as ``parts`` makes them."""
 
-    def rows():
-        vocabulary, keys, order = defaultdict(count().__next__), [], []
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                for key, text in zip(part.column("key").to_pylist(), part.column("text").to_pylist()):
-                    words = _WORD.findall(text or "")
-                    keys.append(key)
-                    order.append(np.fromiter(map(vocabulary.__getitem__, words), np.uint32, len(words)))
-                    if len(vocabulary) >= BLOCK_WORDS:
-                        yield from _parts(next(numbers), keys, order, list(vocabulary))
-                        vocabulary, keys, order = defaultdict(count().__next__), [], []
-        if keys:
-            yield from _parts(next(numbers), keys, order, list(vocabulary))
-
-    yield from batches_of(rows(), _PARTS, 64)
-
-
-def _parts(block: int, keys: list, order: list[np.ndarray], vocabulary: list[str]) -> Iterator[tuple]:
-    """The texts' row, then one row of distinct words for each share that has any. Words are
-    numbered as they first occur, so first occurrences go as 0 and the others as number + 1."""
-    words = [w.encode() for w in vocabulary]
-    share = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) % np.uint64(SHARES)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows():
+            vocabulary, keys, order = defaultdict(count().__next__), [], []
+            numbers = None
+            for batch in batches:
+                if numbers is None and batch.num_rows:
+                    numbers = count(batch.column("part")[0].as_py() << 32)
+                for at in range(0, batch.num_rows, 200):
+                    piece = batch.slice(at, 200)
+                    for key, text in zip(piece.column("key").to_pylist(), piece.column("text").to_pylist()):
+                        words = _WORD.findall(text or "")
+                        keys.append(key)
+                        order.append(np.fromiter(map(vocabulary.__getitem__, words), np.uint32, len(words)))
+                        if len(vocabulary) >= BLOCK_WORDS:
+                            yield from parts(next(numbers), keys, order, [w.encode() for w in vocabulary])
+                            vocabulary, keys, order = defaultdict(count().__next__), [], []
+            if keys:
+                yield from parts(next(numbers), keys, order, [w.encode() for w in vocabulary])
+
+        yield from batches_of(rows(), _PARTS, 64)
+
+    return run
+
+
+def _shares(words: list[bytes]) -> np.ndarray:
+    return (np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) % np.uint64(SHARES)).astype(np.uint8)
+
+
+def _texts(block: int, keys: list, order: list[np.ndarray], words: list[bytes]) -> Iterator[tuple]:
+    """One row with the texts. Words are numbered as they first occur, so first occurrences go as 0
+    and the others as number + 1."""
     lengths = np.fromiter(map(len, order), np.uint32, len(order))
     sequence = np.concatenate(order)
-    highest = np.maximum.accumulate(sequence) if len(sequence) else sequence
+    highest = np.maximum.accumulate(sequence)
     again = np.concatenate([[False], sequence[1:] <= highest[:-1]])[: len(sequence)]
-    yield block, -1, block, keys, lengths.tobytes() + share.astype(np.uint8).tobytes(), _narrow(np.where(again, sequence + 1, 0))
+    yield block, -1, block, keys, lengths.tobytes() + _shares(words).tobytes(), _narrow(np.where(again, sequence + 1, 0))
+
+
+def _words(block: int, keys: list, order: list[np.ndarray], words: list[bytes]) -> Iterator[tuple]:
+    """One row for each share of the distinct words."""
+    share = _shares(words)
     by_share = np.argsort(share, kind="stable")
-    ends = np.searchsorted(share[by_share], np.arange(SHARES + 1, dtype=np.uint64))
+    ends = np.searchsorted(share[by_share], np.arange(SHARES + 1))
     for s in np.flatnonzero(np.diff(ends)):
         mine = [words[i] for i in by_share[ends[s] : ends[s + 1]]]
         sizes = np.fromiter(map(len, mine), np.uint32, len(mine))
-        yield block, int(s), int(s), None, sizes.tobytes(), pa.compress(b"".join(mine), codec="zstd", asbytes=True)
+        yield block, int(s), len(mine), None, _narrow(sizes), pa.compress(b"".join(mine), codec="zstd", asbytes=True)
 
 
 def _encode_words(ranks: dict[bytes, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        ids = Remembered(lambda word: np.array(encoder.encode_ordinary(word.decode()), "<u4").tobytes())
+        ids = Remembered(lambda word: np.array(encoder.encode_ordinary(word.decode()), "<u4").tobytes(), 200_000)
 
         def rows():
             for batch in batches:
                 for r in batch.to_pylist():
-                    if r["share"] < 0:
-                        yield tuple(r.values())
-                        continue
-                    ends = np.frombuffer(r["lengths"], np.uint32).cumsum().tolist()
+                    ends = _widen(r["lengths"], r["n"]).cumsum().tolist()
                     body = pa.decompress(r["body"], ends[-1], codec="zstd", asbytes=True)
                     found = [ids[body[a:b]] for a, b in zip([0, *ends], ends)]
                     sizes = np.fromiter(map(len, found), np.uint32, len(found)) // 4
-                    yield r["block"], r["share"], r["dealt"], None, sizes.tobytes(), _narrow(np.frombuffer(b"".join(found), "<u4"))
+                    yield r["block"], r["share"], r["n"], None, _narrow(sizes), _narrow(np.frombuffer(b"".join(found), "<u4"))
 
         yield from batches_of(rows(), _PARTS, 64)
 
@@ -147,7 +156,7 @@ def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order -= 1
             order[first] = np.arange(np.count_nonzero(first))
             by_share = np.argsort(np.frombuffer(texts["lengths"][4 * n :], np.uint8), kind="stable")
-            sizes = [np.frombuffer(s["lengths"], np.uint32) for s in shares]
+            sizes = [_widen(s["lengths"], s["n"]) for s in shares]
             ids = np.concatenate([_widen(s["body"], int(z.sum())) for s, z in zip(shares, sizes)] or [np.empty(0, "<u4")])
             size, start = np.zeros((2, len(by_share)), np.int64)
             size[by_share] = np.concatenate(sizes or [np.empty(0, np.int64)])
@@ -166,10 +175,10 @@ def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
     """(``key``, ``ids``) for each row: the text's token ids as little-endian unsigned 32-bit
     integers, without special tokens."""
-    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    parts = texts.mapInArrow(_split_blocks, _SPARK_PARTS)
-    encoded = parts.repartition("dealt").mapInArrow(_encode_words(ranks), _SPARK_PARTS)
-    return encoded.repartition("block").sortWithinPartitions("block", "share").mapInArrow(_join_blocks, "key long, ids binary").withColumnRenamed("key", key)
+    texts = docs.select(F.spark_partition_id().alias("part"), F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    words = texts.mapInArrow(_split_blocks(_words), _SPARK_PARTS).repartition("share")
+    parts = words.mapInArrow(_encode_words(ranks), _SPARK_PARTS).union(texts.mapInArrow(_split_blocks(_texts), _SPARK_PARTS))
+    return parts.repartition("block").sortWithinPartitions("block", "share").mapInArrow(_join_blocks, "key long, ids binary").withColumnRenamed("key", key)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", into: str = "bytes") -> DataFrame:
