@@ -13,6 +13,7 @@ ascending key order, null keys first; equal keys keep no particular order. Other
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from regflow.llm.common import REMEMBERED_WORDS, batches_of, staged
+from regflow.llm.common import batches_of, staged
 
 BLOCK_IDS = 1_000_000
 STEP = 256
+REMEMBERED_IDS = 300_000  # words whose ids a task remembers before it starts afresh
 LONGEST = 16  # bits of a code; allows 65,536 ids
 
 
@@ -36,13 +38,63 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+class _WordIds(dict):
+    """Ids of words, as bytes. Few words differ but for the punctuation after them, so letters and
+    punctuation are looked up apart, and words of letters go to the tokenizer in long lines: the last
+    token of each is one that ends a word."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def learn(self, words: set[str]) -> None:
+        new = [w for w in words if w not in self]
+        if len(self) + len(new) > REMEMBERED_IDS:
+            self.clear()
+            new = words
+        cut, missing = [], set()
+        for word in new:
+            letters = word.rstrip(string.punctuation)
+            if len(letters) < len(word) and letters.isalpha():
+                cut.append((word, letters, word[len(letters) :]))
+                missing.add(letters)
+                missing.add(cut[-1][2])
+            else:
+                missing.add(word)
+        plain, others = [], []
+        for word in missing:
+            if word not in self:
+                (plain if word.isalpha() else others).append(word)
+        for at in range(0, len(plain), 1000):
+            self._learn_line(plain[at : at + 1000])
+        self._learn_each(others)
+        for word, letters, rest in cut:
+            self[word] = self[letters] + self[rest]
+
+    def _learn_line(self, words: list[str]) -> None:
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words):  # a letter that the tokenizer takes apart
+            return self._learn_each(words)
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        self.update((w, data[a:b]) for w, a, b in zip(words, [0, *ends], ends))
+
+    def _learn_each(self, words: list[str]) -> None:
+        self.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False))))
+
+
 def _tokenize(tokenizer_json: str, end_id: int):
     schema = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("keys", pa.list_(pa.int64())), ("lengths", pa.binary()), ("ids", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
-        known: dict[str, bytes] = {}
+        known = _WordIds(tokenizer)
         part, end = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
 
         def rows():
@@ -56,12 +108,7 @@ def _tokenize(tokenizer_json: str, end_id: int):
                 for at in range(0, batch.num_rows, 200):
                     piece = batch.slice(at, 200)
                     texts = [(t or "").replace("\n", " ").split(" ") for t in piece.column("text").to_pylist()]
-                    new = set().union(*texts) - known.keys()
-                    if len(known) + len(new) > REMEMBERED_WORDS:
-                        known.clear()
-                        new = set().union(*texts)
-                    new = list(new)
-                    known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+                    known.learn(set().union(*texts))
                     for key, words in zip(piece.column("key").to_pylist(), texts):
                         keys.append(key)
                         done.append(b"".join(map(known.__getitem__, words)) + end)
