@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regflow.functions.text import trim_control
+from regflow.session import cut_lineage
 
 
 def micros_between(start: Column, end: Column) -> Column:
@@ -24,12 +25,12 @@ def number_within(df: DataFrame, keys: list[str], ts: str, tiebreak: str, partit
     add ``_prev_ts`` (the previous row's ``ts`` in the group) and ``_start_ts`` (the group's first).
 
     A group may hold a large share of all rows, so no single task gets a whole group: rows are
-    range-partitioned on (keys, ts, tiebreak), which splits a hot group into contiguous blocks;
-    each block is numbered locally, and a small table of per-block counts and last timestamps
+    range-partitioned on (keys, ts, tiebreak), which splits a hot group into contiguous blocks. The
+    blocks are written once, as both steps below must see the same ones. Each is numbered locally, and a small table of per-block counts and last timestamps
     (about one row per group and partition) gives every block its offset and predecessor.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, ts, tiebreak).withColumn("_block", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, *keys, ts, tiebreak).withColumn("_block", F.spark_partition_id()), df.sparkSession, "numbered-blocks")
     local = Window.partitionBy("_block", *keys).orderBy(ts, tiebreak)
     numbered = ranged.select("*", F.row_number().over(local).alias("_local"), F.lag(ts).over(local).alias("_lag"))
     blocks = numbered.groupBy("_block", *keys).agg(

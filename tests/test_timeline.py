@@ -31,3 +31,16 @@ def test_hot_group_is_split_over_blocks(spark):
     ev = spark.range(0, 4000).select(F.col("id").alias("doc_id"), F.lit(1).alias("run_id"), F.col("id").cast("timestamp").cast("timestamp_ntz").alias("ts"))
     out = number_within(ev, ["run_id"], "ts", "doc_id", partitions=8)
     assert sorted(r[0] for r in out.select("_seq").collect()) == list(range(1, 4001))
+
+
+def test_numbering_of_a_large_log_with_other_columns(spark):
+    """Columns that the numbering doesn't need must not change it."""
+    log = spark.range(200_000).select(
+        F.col("id").alias("doc_id"),
+        (F.col("id") % 3).alias("run_id"),
+        F.timestamp_seconds(F.xxhash64("id") % 100_000).cast("timestamp_ntz").alias("landed_at"),
+        F.repeat(F.lit("x"), 20).alias("body"),
+    )
+    plain = log.select("doc_id", F.row_number().over(Window.partitionBy("run_id").orderBy("landed_at", "doc_id")).alias("expected"))
+    wrong = event_timeline(log).join(plain, "doc_id").filter("seq <> expected")
+    assert wrong.count() == 0
