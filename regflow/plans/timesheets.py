@@ -29,11 +29,13 @@ def nested_id(obj: Column) -> Column:
 
 
 def period_date(source_name: Column, name: str) -> Column:
-    return F.to_date(F.regexp_extract(source_name, name + r"=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    """The date that the source name gives for ``name``; null without a readable one."""
+    return F.try_to_date(F.regexp_extract(source_name, name + r"=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
-    """One row per entry of every page: period, fetch time, id, date, three nested ids, hours."""
+    """One row per entry of every page: period, fetch time, id, date, three nested ids, hours. A page
+    without entries gives one row with ``is_entry`` false, so that its month and fetch still count."""
     parsed = pages.select(
         "doc_id",
         "landed_at",
@@ -41,7 +43,8 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
         period_date(F.col("source_name"), "dateTo").alias("period_to"),
         F.from_json(F.col("body"), PAGE_SCHEMA).alias("_p"),
     )
-    entries = parsed.select("*", F.col("_p.fetchedAt").try_cast("timestamp_ntz").alias("fetched_at"), F.explode("_p.values").alias("_e"))
+    readable = parsed.filter(F.col("_p.values").isNotNull())
+    entries = readable.select("*", F.col("_p.fetchedAt").try_cast("timestamp_ntz").alias("fetched_at"), F.explode_outer("_p.values").alias("_e"))
     return entries.select(
         "doc_id",
         "landed_at",
@@ -54,6 +57,7 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
         nested_id(F.col("_e.employee")).alias("employee_id"),
         nested_id(F.col("_e.activity")).alias("activity_id"),
         F.col("_e.hours").try_cast("double").alias("hours"),
+        F.col("_e").isNotNull().alias("is_entry"),
     )
 
 
@@ -64,7 +68,7 @@ def timesheet_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def flatten_timesheets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every fetched timesheet page as one row per entry."""
     flat = flatten_pages(timesheet_pages(spark, base_dir))
-    return flat.select("doc_id", "period_from", "period_to", "fetched_at", *HOURS_COLUMNS)
+    return flat.filter("is_entry").select("doc_id", "period_from", "period_to", "fetched_at", *HOURS_COLUMNS)
 
 
 def month_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,7 +82,7 @@ def latest_fetch_entries(flat: DataFrame) -> DataFrame:
     rejection ``reason`` (null hours, unreadable date, date outside the month)."""
     flat = flat.withColumn("month", F.trunc("period_from", "month"))
     latest = flat.groupBy("month").agg(F.max("fetched_at").alias("_latest"))
-    current = flat.join(latest, "month", "inner").filter(F.col("fetched_at") == F.col("_latest")).drop("_latest")
+    current = flat.filter("is_entry").join(latest, "month", "inner").filter(F.col("fetched_at") == F.col("_latest")).drop("_latest")
     reason = (
         F.when(F.col("ext_id").isNull(), F.lit("entry without a numeric id"))
         .when(F.col("hours").isNull(), F.lit("hours missing"))

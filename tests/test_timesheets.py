@@ -8,6 +8,9 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from regflow.plans import timesheets as ts
 from regflow.plans.timesheets import reload_months
 
 SCHEMA = "doc_id bigint, channel string, source_name string, landed_at timestamp_ntz, body string"
@@ -42,3 +45,26 @@ def test_reload_replaces_only_fetched_months(spark):
         reload_months(spark, spark.createDataFrame(again, SCHEMA), target, quarantine + "-2")
         got = {(r.ext_id, str(r.month)) for r in spark.read.parquet(target).collect()}
         assert got == {(10, "2024-01-01"), (11, "2024-01-01")}
+
+
+def _month_page(spark, month_end, fetched_at, values, doc_id):
+    """A page of the accounting API, made up for the test."""
+    source = f"dateFrom={month_end[:7]}-01&dateTo={month_end}" if month_end else "no period"
+    body = f'{{"fetchedAt": "{fetched_at}", "values": {values}}}'
+    return spark.createDataFrame([(doc_id, source, body)], "doc_id long, source_name string, body string").withColumn("landed_at", F.lit(fetched_at).cast("timestamp_ntz"))
+
+
+def test_an_empty_latest_fetch_empties_its_month(spark, tmp_path):
+    entry = '[{"id": 1, "date": "2024-02-03", "hours": 2}]'
+    first = _month_page(spark, "2024-02-29", "2024-03-01 00:00:00", entry, 1)
+    empty = _month_page(spark, "2024-02-29", "2024-03-02 00:00:00", "[]", 2)
+    nameless = _month_page(spark, None, "2024-03-02 00:00:00", entry, 3)
+    together, later = str(tmp_path / "together"), str(tmp_path / "later")
+    ts.reload_months(spark, first.union(empty).union(nameless), together, str(tmp_path / "q1"))
+    ts.reload_months(spark, first, later, str(tmp_path / "q2"))
+    assert spark.read.parquet(later).count() == 1
+    ts.reload_months(spark, empty, later, str(tmp_path / "q3"))
+    for target in (together, later):
+        assert spark.read.schema("ext_id long, month date").parquet(target).count() == 0
+    changes = ts.refetch_changes(ts.flatten_pages(first.union(empty))).collect()
+    assert [(r["ext_id"], r["change"]) for r in changes] == [(1, "removed")]
