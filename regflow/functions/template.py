@@ -9,7 +9,8 @@ from __future__ import annotations
 import re
 
 _TEMPLATE_TOKEN = re.compile(r"\s*(?:(\d+)|([()&|]))")
-_TEMPLATE_CHARS = re.compile(r"^[0-9 ()&|]*$")
+_TEMPLATE_CHARS = re.compile(r"[0-9 ()&|]*")
+_GREATEST_ID = 2**31 - 1
 
 
 class TemplateError(ValueError):
@@ -24,7 +25,7 @@ def template_to_dnf(template: str | None) -> list[list[int]]:
     ``|``, for unbalanced parentheses, and for two ids or two operators side by side.
     """
     text = template or ""
-    if not _TEMPLATE_CHARS.match(text):
+    if not _TEMPLATE_CHARS.fullmatch(text):
         bad = sorted({ch for ch in text if not re.match(r"[0-9 ()&|]", ch)})
         raise TemplateError(f"illegal template characters: {''.join(bad)!r}")
     tokens: list[str] = []
@@ -40,48 +41,49 @@ def template_to_dnf(template: str | None) -> list[list[int]]:
     if not tokens:
         return []
 
-    index = 0
-
-    def peek():
-        return tokens[index] if index < len(tokens) else None
-
-    def take():
-        nonlocal index
-        tok = peek()
-        index += 1
-        return tok
-
-    def parse_or():
-        groups = parse_and()
-        while peek() == "|":
-            take()
-            groups = groups + parse_and()
-        return groups
-
-    def parse_and():
-        groups = parse_atom()
-        while peek() == "&":
-            take()
-            right = parse_atom()
-            groups = [sorted(set(a) | set(b)) for a in groups for b in right]
-        return groups
-
-    def parse_atom():
-        tok = take()
-        if tok is None:
-            raise TemplateError("template ends where a filter id is expected")
-        if tok == "(":
-            inner = parse_or()
-            if take() != ")":
+    # Operands and operators wait on two stacks, so nesting may be as deep as the text is long.
+    operands: list[list[list[int]]] = []
+    waiting: list[str] = []
+
+    def combine() -> None:
+        right, left = operands.pop(), operands.pop()
+        if waiting.pop() == "|":
+            operands.append(left + right)
+        else:
+            operands.append([sorted(set(a) | set(b)) for a in left for b in right])
+
+    wants_operand = True
+    for token in tokens:
+        if wants_operand:
+            if token.isdigit():
+                if int(token) > _GREATEST_ID:
+                    raise TemplateError(f"no filter can have the id {token}")
+                operands.append([[int(token)]])
+                wants_operand = False
+            elif token == "(":
+                waiting.append(token)
+            else:
+                raise TemplateError(f"unexpected {token!r} where a filter id is expected")
+        elif token in ("&", "|"):
+            while waiting and (waiting[-1] == "&" or waiting[-1] == token):
+                combine()
+            waiting.append(token)
+            wants_operand = True
+        elif token == ")":
+            while waiting and waiting[-1] != "(":
+                combine()
+            if not waiting:
                 raise TemplateError("unbalanced parentheses")
-            return inner
-        if tok.isdigit():
-            return [[int(tok)]]
-        raise TemplateError(f"unexpected {tok!r} where a filter id is expected")
-
-    groups = parse_or()
-    if index != len(tokens):
-        raise TemplateError(f"unexpected {tokens[index]!r} after a complete expression")
+            waiting.pop()
+        else:
+            raise TemplateError(f"unexpected {token!r} after a complete expression")
+    if wants_operand:
+        raise TemplateError("template ends where a filter id is expected")
+    while waiting:
+        if waiting[-1] == "(":
+            raise TemplateError("unbalanced parentheses")
+        combine()
+    groups = operands.pop()
     unique: list[list[int]] = []
     for g in groups:
         if g not in unique:

@@ -160,6 +160,7 @@ def value_as_text(c: Column, dtype: T.DataType) -> Column:
         )
         return (
             F.when(d.isNull(), F.lit(None).cast("string"))
+            .when(F.abs(d) >= F.lit(1e18), F.format_string("%.1f", d))
             .when(integral, F.concat(d.cast("bigint").cast("string"), F.lit(".0")))
             .when((F.abs(d) >= F.lit(1e-3)) & (F.abs(d) < F.lit(1e7)), d.cast("string"))
             .otherwise(plain)

@@ -25,6 +25,7 @@ How a table of requests is answered without pairing every request with every row
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -238,8 +239,9 @@ def map_cells(rows: DataFrame, fields_map: Column) -> DataFrame:
 
 
 def number_bucket(x: Column) -> Column:
-    """Order-preserving integer bucket of a number: eight buckets per decade, by sign."""
-    mag = F.floor(F.log10(F.abs(x)) * F.lit(8)).cast("int") + F.lit(4001)
+    """Order-preserving integer bucket of a number: eight buckets per decade, by sign. Infinity and
+    NaN share the largest number's bucket."""
+    mag = F.floor(F.log10(F.least(F.abs(x), F.lit(sys.float_info.max))) * F.lit(8)).cast("int") + F.lit(4001)
     return F.when(x == 0, F.lit(0)).when(x > 0, mag).otherwise(-mag)
 
 

@@ -90,3 +90,13 @@ def test_stringify(spark):
     )
     r = stringify(df).first()
     assert (r.a, r.b, r.c, r.t, r.u, r.s, r.n) == ("9750.0", "10000000.0", "0.5", "2005-09-06 00:00:00", "2005-09-06 01:02:03.5", "a", "")
+
+
+@pytest.mark.parametrize("template", ["99999999999", "(" * 3000, "1\n", "1 2", "1 &", ")1(", "(1"])
+def test_bad_templates_are_refused(template):
+    with pytest.raises(TemplateError):
+        template_to_dnf(template)
+
+
+def test_deep_nesting_is_read():
+    assert template_to_dnf("(" * 3000 + "1 | 2 & 3" + ")" * 3000) == [[1], [2, 3]]
