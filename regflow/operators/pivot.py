@@ -104,7 +104,8 @@ def type_columns(asset_field: DataFrame) -> DataFrame:
 
 
 def _coded_entries(decoded_long: DataFrame, name_col: Column, keys: Sequence[str]) -> DataFrame:
-    """Per group and column name: the row with the greatest trimmed value, and its text."""
+    """Per group and column name: the row with the greatest trimmed value, and its text. Rows without
+    a name keep their group."""
     rows = decoded_long.select(
         *keys,
         name_col.alias("_name"),
@@ -112,7 +113,7 @@ def _coded_entries(decoded_long: DataFrame, name_col: Column, keys: Sequence[str
         F.trim("value_text").alias("_v"),
         F.trim("choice_text").alias("_t"),
         text_key("type_code").alias("_type_key"),
-    ).filter(F.col("_name").isNotNull())
+    )
     return rows.groupBy(*_group_keys(keys), F.col("_type_key"), F.col("_name")).agg(
         *_group_display(keys),
         F.max(F.when(F.col("_v").isNotNull(), F.struct("_v", "_t"))).alias("_best"),
@@ -131,7 +132,7 @@ def pivot_coded(decoded_long: DataFrame, asset_field: DataFrame, keys: Sequence[
     grouped = per_tag.groupBy(*kcols, "_type_key").agg(
         *[F.max(k).alias(k) for k in keys],
         F.map_from_entries(
-            F.collect_list(F.when(F.col("_best").isNotNull(), F.struct(F.col("_name").alias("key"), F.col("_best").alias("value"))))
+            F.collect_list(F.when(F.col("_best").isNotNull() & F.col("_name").isNotNull(), F.struct(F.col("_name").alias("key"), F.col("_best").alias("value"))))
         ).alias("_found"),
     )
     cols = type_columns(asset_field)

@@ -23,9 +23,9 @@ def _brute_force(spark, sources: rp.RequestSources, req) -> set:
             out.add((req["dataset"], canon(r.asDict())))
     elif req["dataset"] == "installations":
         for t, flat in _type_tables(sources).items():
-            if any(f.field not in flat.columns for f in filters if str(f.id) in template):
-                continue
-            for r in filter_template(flat, filters, template).collect():
+            lacking = {f.field for f in filters} - set(flat.columns)
+            flat = flat.withColumns({c: F.lit(None).cast("string") for c in lacking})
+            for r in filter_template(flat, filters, template).drop(*lacking).collect():
                 d = {k: ("" if v is None else v) for k, v in r.asDict().items()}
                 out.add((t, canon(d)))
     else:
