@@ -48,7 +48,7 @@ class Forest:
         self.children: list[list[int]] = []
         self.n_leaves = 0
         self.roots = [self._grow(sample, np.arange(len(sample)), leaf, rng) for _ in range(trees)]
-        self.planes_array = np.array(self.planes, np.float32).reshape(len(self.planes), -1)
+        self.planes_array = np.array(self.planes, np.float32).reshape(len(self.planes), sample.shape[1])
 
     def _grow(self, x: np.ndarray, rows: np.ndarray, leaf: int, rng: np.random.Generator) -> int:
         if len(rows) > leaf:
@@ -194,7 +194,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, key: s
     first = rows.withColumn("n", F.row_number().over(Window.partitionBy("vector").orderBy("key"))).filter(F.col("n") <= k + 1)
     ones = staged(first.groupBy("vector").agg(F.sort_array(F.collect_list("key")).alias("keys")).withColumn("code", F.col("keys")[0]), "distinct-vectors")
     sample = ones.orderBy(F.xxhash64("code")).select("vector").limit(max_sample).toPandas()["vector"]
-    fitted = np.array(sample.tolist(), np.float32).reshape(len(sample), -1)
+    fitted = np.array(sample.tolist(), np.float32) if len(sample) else np.empty((0, 1), np.float32)
     forest = Forest(fitted)
     reach = forest.enough(fitted, k)
     parts = max(1, ones.count() * TREES // (forest.n_leaves * PART))
