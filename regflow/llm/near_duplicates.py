@@ -12,7 +12,8 @@ links joins them.
 3. Nodes of up to ``NODE`` documents are compared exhaustively on their full sets. Larger ones
    branch further. A node that ``LEVELS`` branchings leave large holds nearly equal sets: it is cut
    into parts, each compared together with the same few documents of the node, which join them.
-4. The confirmed links give the components.
+4. The confirmed links give the components. Documents of a large node that this leaves outside its
+   main component are then compared with the whole node, in blocks, so no link within it is lost.
 
 A pair at the threshold shares a given tree's first node with probability 0.95, so four trees miss
 it fewer than once in 100,000 times; pairs above it, less often still.
@@ -131,17 +132,22 @@ def _shared_nodes(nodes: DataFrame) -> DataFrame:
     return staged(nodes.join(one, "node"), "shared-nodes")
 
 
-def _candidate_nodes(sketches: DataFrame) -> DataFrame:
-    """(node, key) of every node small enough to be compared exhaustively."""
+def _candidate_nodes(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(node, key) of every node small enough to be compared exhaustively, and (node, key, size) of
+    those that all branchings left large."""
     shared = _shared_nodes(sketches.select("key", "sketch").mapInArrow(_first_nodes, "node long, key long"))
     small = shared.filter(F.col("size") <= NODE).select("node", "key")
     for _ in range(LEVELS - FIRST_LEVELS):
         large = shared.filter(F.col("size") > NODE)
         if large.isEmpty():
-            return small
+            break
         shared = _shared_nodes(large.select("node", "key").join(sketches.select("key", "sketch"), "key").mapInArrow(_next_nodes, "node long, key long").distinct())
         small = small.union(shared.filter(F.col("size") <= NODE).select("node", "key"))
-    large = shared.filter(F.col("size") > NODE)
+    return small, shared.filter(F.col("size") > NODE)
+
+
+def _parts_with_anchors(large: DataFrame) -> DataFrame:
+    """(node, key): large nodes cut into parts, each with the same few documents of its node."""
     parts = F.ceil(F.col("size") / (NODE - ANCHORS))
     part = F.xxhash64("node", F.pmod(F.xxhash64("key", "node"), parts))
     # The anchors are the same few documents in each part of a node: its smallest keys.
@@ -151,7 +157,30 @@ def _candidate_nodes(sketches: DataFrame) -> DataFrame:
         .select(F.xxhash64("node", "p").alias("node"), F.explode(F.array(*(f"k{i}" for i in range(ANCHORS)))).alias("key"))
         .filter("key IS NOT NULL")
     )
-    return small.union(large.select(part.alias("node"), "key").union(anchors).distinct())
+    return large.select(part.alias("node"), "key").union(anchors).distinct()
+
+
+def _outsiders(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """(node, key) of the documents that aren't in the component that most of their node is in."""
+    placed = large.join(groups.withColumnRenamed("node", "key"), "key", "left").select("node", "key", F.coalesce("component", "key").alias("component"))
+    sizes = placed.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("node").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    return staged(placed.join(main, "node").filter("component <> main").select("node", "key"), "outsiders")
+
+
+def _outsiders_with_all(large: DataFrame, outsiders: DataFrame) -> DataFrame:
+    """(node, key): every block of a node's outsiders together with every part of the node."""
+    half = NODE // 2
+    sizes = outsiders.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / half).alias("blocks"))
+    sizes = sizes.join(large.select("node", F.ceil(F.col("size") / half).alias("parts")).distinct(), "node")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own block or part, once for each of the others."""
+        placed = rows.select("node", "key").join(sizes, "node").withColumn("own", F.pmod(F.xxhash64("key", "node"), F.col(own)))
+        return placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+
+    members = dealt(large, "parts", "blocks").select(F.xxhash64("node", "own", "other").alias("node"), "key")
+    return members.union(dealt(outsiders, "blocks", "parts").select(F.xxhash64("node", "other", "own").alias("node"), "key")).distinct()
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,6 +229,13 @@ def _compare(percent: int):
     return run
 
 
+def _links(nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links that join the documents of each node as their full sets do."""
+    nodes = staged(nodes, "candidates")
+    sets = texts.join(nodes.select("key").distinct(), "key").mapInArrow(_full_sets, "key long, runs binary").dropDuplicates(["key"])
+    return staged(nodes.join(sets, "key").groupBy("node").applyInArrow(lambda t: _compare(percent)(t.select(["key", "runs"])), "a long, b long"), "near-links")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """(``key``, ``n_shingles``, ``component_id``) for each row: the size of its set and the
     smallest key among the documents it belongs with, itself included."""
@@ -207,11 +243,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     sketches = staged(texts.mapInArrow(_sketches, "key long, n_runs long, same binary, sketch binary"), "sketches")
     alike = staged(sketches.filter("key IS NOT NULL AND n_runs > 0").groupBy("same").agg(F.min("key").alias("first")), "equal-sets")
     ones = staged(sketches.join(alike.withColumnRenamed("same", "_same"), (F.col("key") == F.col("first")) & (F.col("same") == F.col("_same"))).select("key", "sketch").dropDuplicates(["key"]), "distinct-sets")
-    nodes = staged(_candidate_nodes(ones), "candidates")
-    wanted = nodes.select("key").distinct()
-    sets = texts.join(wanted, "key").mapInArrow(_full_sets, "key long, runs binary").dropDuplicates(["key"])
-    links = nodes.join(sets, "key").groupBy("node").applyInArrow(lambda t: _compare(percent)(t.select(["key", "runs"])), "a long, b long")
+    small, large = _candidate_nodes(ones)
+    links = _links(small.union(_parts_with_anchors(large)), texts, percent)
     groups = connected_components(links)
+    outsiders = _outsiders(large, groups)
+    if not outsiders.isEmpty():
+        groups = connected_components(links.union(_links(_outsiders_with_all(large, outsiders), texts, percent)))
     component = alike.join(groups, F.col("first") == F.col("node"), "left").select("same", F.coalesce("component", "first").alias("component_id"))
     return sketches.join(component, "same", "left").select(
         F.col("key").alias(key), F.col("n_runs").alias("n_shingles"), F.when(F.col("key").isNotNull(), F.coalesce("component_id", "key")).alias("component_id")

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import regflow.llm.near_duplicates as near_duplicates_module
 from regflow.llm.byte_bpe import SPLIT_PATTERN, decode, encode, read_ranks
 from regflow.llm.components import connected_components
 from regflow.llm.decontamination import contaminated_documents
@@ -79,6 +80,17 @@ def test_near_duplicates_match_brute_force(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_chains_through_nodes_that_stay_large(spark, monkeypatch):
+    """Each text is linked with its nearest neighbours only, so parts of a node hide links."""
+    for name, value in {"NODE": 8, "ANCHORS": 2, "LEVELS": 2}.items():
+        monkeypatch.setattr(near_duplicates_module, name, value)
+    words = prose(500).split()
+    chain = [(i, " ".join(words[4 * i : 4 * i + 100])) for i in range(80)]
+    lone = [(100 + i, prose(50)) for i in range(5)]
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.createDataFrame(chain + lone, "doc_id long, text string"), percent=90).collect()}
+    assert found == {**{i: 0 for i, _ in chain}, **{i: i for i, _ in lone}}
+
+
 def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(0, 40)] + [(100, 101), (101, 101), (101, 100), (None, 3)]
     rows = dict(connected_components(spark.createDataFrame(path, "a long, b long")).collect())
