@@ -120,6 +120,18 @@ def with_xml_envelope(df: DataFrame, body: str = "body") -> DataFrame:
     return out.withColumn("_xml_ok", F.col("_x").isNotNull() & F.col("_x._corrupt_record").isNull())
 
 
+def xml_children(body="body") -> Column:
+    """Text of every child element of RTW but PAYLOAD, by name, as map<string,string>: entities
+    resolved, the last of repeated names, and without the tags of elements inside it. Only for
+    well-formed envelopes."""
+    b = trimmed_body(body)
+    document = F.concat(F.lit("<DOC>"), F.regexp_replace(b, r"^<\?xml[^>]*\?>\s*", ""), F.lit("</DOC>"))
+    parsed = F.from_xml(document, "RTW map<string,string>", {"rowTag": "DOC", "ignoreSurroundingSpaces": "false", "attributePrefix": "@"})
+    children = F.map_filter(F.coalesce(parsed["RTW"], F.create_map().cast("map<string,string>")), lambda k, v: (k != F.lit("PAYLOAD")) & ~k.startswith("@"))
+    has_inner = F.xpath_boolean(b, F.lit("count(/RTW/*[not(self::PAYLOAD)]/*) > 0"))
+    return F.when(has_inner, F.transform_values(children, lambda k, v: F.regexp_replace(v, r"</?[\p{L}_][^<>]*>", ""))).otherwise(children)
+
+
 def _ordered_payload(body: Column, payload_map: Column) -> Column:
     """Payload members ordered as their elements appear in the document."""
     start = F.instr(body, "<PAYLOAD")
@@ -153,38 +165,32 @@ def xml_envelope_fields(xml_rows: DataFrame, body: str = "body") -> DataFrame:
     name repeats, the last one counts. Only rows already known to be well-formed XML are read.
     """
     b = trimmed_body(body)
-    names = list(HEADER_NAMES) + ["PAYLOAD"]
-    entries = [
-        F.when(
-            F.xpath_boolean(b, F.lit(f"count(/RTW/{n}) > 0")),
-            F.struct(F.lit(n).alias("name"), url_decode_lenient(F.xpath_string(b, F.lit(f"/RTW/{n}[last()]"))).alias("value")),
-        )
-        for n in names
-    ]
-    fields = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    return xml_rows.select("*", F.explode(fields).alias("_f")).select("*", F.col("_f.name").alias("name"), F.col("_f.value").alias("value")).drop("_f")
+    payload = F.when(
+        F.xpath_boolean(b, F.lit("count(/RTW/PAYLOAD) > 0")), F.create_map(F.lit("PAYLOAD"), F.xpath_string(b, F.lit("/RTW/PAYLOAD[last()]")))
+    ).otherwise(F.create_map().cast("map<string,string>"))
+    fields = F.transform_values(F.map_concat(xml_children(body), payload), lambda k, v: url_decode_lenient(v))
+    return xml_rows.select("*", F.explode(fields).alias("name", "value"))
 
 
 def xml_to_json(body="body") -> Column:
     """A JSON envelope ``{"RTW": {...}}`` from a parsed XML envelope: one string member per child
     (text as stored, entities resolved, no URL decoding) and PAYLOAD as an object of texts."""
     b = trimmed_body(body)
-    headers = [F.col(f"_x.{h}").alias(h) for h in HEADER_NAMES]
-    payload = F.map_from_entries(_ordered_payload(b, F.col("_x.PAYLOAD")))
-    rtw = F.struct(*headers, F.coalesce(payload, F.create_map().cast("map<string,string>")).alias("PAYLOAD"))
-    return F.to_json(F.struct(rtw.alias("RTW")))
+    payload = F.coalesce(F.to_json(F.map_from_entries(_ordered_payload(b, F.col("_x.PAYLOAD")))), F.lit("{}"))
+    # Members of two types make no map, so the object's text is put together from its parts.
+    members = F.regexp_replace(F.to_json(xml_children(body)), r"^\{|\}$", "")
+    return F.concat(F.lit('{"RTW":{'), members, F.when(members != "", F.lit(",")).otherwise(F.lit("")), F.lit('"PAYLOAD":'), payload, F.lit("}}"))
 
 
 def xml_form_fields(body="body") -> Column:
     """The children of an XML envelope as form fields: URL-decoded header text, PAYLOAD as a
     compact JSON object of its decoded child texts (keys in document order)."""
     b = trimmed_body(body)
-    entries = [F.when(F.col(f"_x.{h}").isNotNull(), F.struct(F.lit(h).alias("key"), url_decode_lenient(F.col(f"_x.{h}")).alias("value"))) for h in HEADER_NAMES]
+    texts = F.transform_values(xml_children(body), lambda k, v: url_decode_lenient(v))
     ordered = _ordered_payload(b, F.transform_values(F.col("_x.PAYLOAD"), lambda k, v: url_decode_lenient(v)))
     payload_json = F.to_json(F.map_from_entries(ordered))
     has_payload = F.xpath_boolean(b, F.lit("count(/RTW/PAYLOAD) > 0"))
-    entries.append(F.when(has_payload, F.struct(F.lit("PAYLOAD").alias("key"), F.coalesce(payload_json, F.lit("{}")).alias("value"))))
-    return F.map_from_entries(F.filter(F.array(*entries), lambda e: e.isNotNull()))
+    return F.when(has_payload, F.map_concat(texts, F.create_map(F.lit("PAYLOAD"), F.coalesce(payload_json, F.lit("{}"))))).otherwise(texts)
 
 
 def json_to_xml(rtw) -> Column:
@@ -214,6 +220,7 @@ __all__ = [
     "unwrap_envelopes",
     "with_envelope",
     "with_xml_envelope",
+    "xml_children",
     "xml_envelope_fields",
     "xml_form_fields",
     "xml_to_json",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regflow.operators import messages as msg
 from regflow.operators import timeline
+from regflow.plans.messages import hub_posts
 from regflow.sources.tables import Register, landing_channel
 
 _TS_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
@@ -64,6 +65,33 @@ def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeline.repeated_lines(lines)
 
 
+def reconcile(landing: DataFrame) -> DataFrame:
+    """One row per message of each run, with its numbers of posts and received lines. Documents are
+    the same message when they have the same form body."""
+    read = hub_posts(landing).filter(F.col("_reject").isNull())
+    is_post = F.col("channel") == "hub_send"
+    at = F.struct("landed_at", "doc_id")
+    messages = read.groupBy("run_id", F.sha2("form_body", 256).alias("_message")).agg(
+        F.count_if(is_post).alias("posted"),
+        F.count_if(~is_post).alias("received"),
+        F.min(F.when(is_post, at)).alias("_post"),
+        F.min(F.when(~is_post, at)).alias("_line"),
+    )
+    outcome = (
+        F.when(F.col("posted") == 0, F.lit("unposted"))
+        .when(F.col("received") < F.col("posted"), F.lit("lost"))
+        .when(F.col("received") > F.col("posted"), F.lit("repeated"))
+        .otherwise(F.lit("delivered"))
+    )
+    return messages.select(F.coalesce("_post.doc_id", "_line.doc_id").alias("doc_id"), "run_id", "posted", "received", outcome.alias("outcome"))
+
+
+def reconcile_hub_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which posted messages of each hub run arrived, were lost or came repeatedly, and which arrived
+    without a post."""
+    return reconcile(_hub_events(spark, base_dir))
+
+
 def delivery_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Microseconds from each received envelope's stated send time to its landing."""
     env = msg.unwrap_envelopes(landing_channel(Register(spark, base_dir).landing, "hub_listen"))

@@ -101,6 +101,24 @@ def eav_long_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return eav.eav_long(r.field_value, r.asset, r.building, r.estate, r.asset_type, r.asset_field)
 
 
+def latest_controls_before(values: DataFrame, day: str) -> DataFrame:
+    """Assets whose latest next-control date lies before ``day``, from joined values. Texts that are
+    no real date in either of the two written forms are ignored."""
+    text = F.trim("value_text")
+    written = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd")).when(
+        text.rlike(r"^\d{2}\.\d{2}\.\d{4}\z"), F.try_to_date(text, "dd.MM.yyyy")
+    )
+    asset = ["asset_id", "building_id", "building_name", "estate_name", "type_code", "type_text"]
+    controls = values.filter(F.lower("label") == "neste kontroll").groupBy(*asset).agg(F.max(written).alias("next_control"))
+    late = F.date_diff(F.lit(day).cast("date"), "next_control")
+    return controls.withColumn("days_overdue", late).filter(F.col("days_overdue") > 0)
+
+
+def overdue_controls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Worklist for inspectors: assets whose next control was due before 2024."""
+    return latest_controls_before(eav_long_values(spark, base_dir), "2024-01-01")
+
+
 def decoded_long(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joined values with the display text of combobox codes."""
     return eav.lookup_choices(eav_long_values(spark, base_dir), Register(spark, base_dir).choice_value)

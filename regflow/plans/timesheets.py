@@ -129,6 +129,19 @@ def timesheet_month_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     return filter_month(hours, "pdate", 2024, 2).select(*HOURS_COLUMNS)
 
 
+def project_hours(hours: DataFrame) -> DataFrame:
+    """Hours, entries and people of each month and project; project 0 gathers entries without one."""
+    known = F.when(F.col("employee_id") != 0, F.col("employee_id"))
+    return hours.groupBy("month", "project_id").agg(
+        F.sum("hours").alias("hours"), F.count(F.lit(1)).alias("entries"), F.count_distinct(known).alias("employees")
+    )
+
+
+def project_month_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly project report from the reloaded hours table."""
+    return project_hours(reload_timesheet_month(spark, base_dir))
+
+
 def refetch_changes(flat: DataFrame) -> DataFrame:
     """For months fetched two or more times: entries added, removed or changed between the
     previous and the latest fetch. Fetches are ranked on the small (month, fetched_at) table;

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from regflow.functions.text import url_decode_lenient
 from regflow.operators import messages as msg
 from regflow.plans import messages as pm
+from regflow.plans.hub import reconcile
 from regflow.sources.tables import Register, landing_channel
 
 
@@ -62,3 +65,43 @@ def test_payload_keys_are_never_blank(spark, request, which):
     kv = pm.payload_key_values(spark, request.getfixturevalue(which))
     assert kv.count() > 0
     assert kv.filter(F.trim("key") == "").count() == 0
+
+
+def test_every_xml_child_is_read(spark):
+    """A made-up envelope with an unknown, a nested, an empty and a repeated child."""
+    body = (
+        '<?xml version="1.0"?>\n<RTW v="1"><TOPIC>old</TOPIC><SITE>a+b%26 &lt;i&gt;</SITE><TOPIC>status</TOPIC><EMPTY/>'
+        "<PAYLOAD><z>01</z><a>x&amp;y</a></PAYLOAD></RTW>"
+    )
+    nested = "<RTW><NOTE>one <b>two</b></NOTE></RTW>"
+    docs = spark.createDataFrame([(1, body), (2, nested), (3, "<RTW><NOTE></RTW>")], "doc_id long, body string")
+    xml = msg.with_xml_envelope(docs).filter("_xml_ok")
+    fields = {(r["doc_id"], r["name"]): r["value"] for r in msg.xml_envelope_fields(xml).collect()}
+    assert fields == {
+        (1, "TOPIC"): "status", (1, "SITE"): "a b& <i>", (1, "EMPTY"): "", (1, "PAYLOAD"): "01x&y", (2, "NOTE"): "one two",
+    }
+    texts = {r["doc_id"]: json.loads(r["j"]) for r in xml.select("doc_id", msg.xml_to_json().alias("j")).collect()}
+    assert texts == {
+        1: {"RTW": {"TOPIC": "status", "SITE": "a+b%26 <i>", "EMPTY": "", "PAYLOAD": {"z": "01", "a": "x&y"}}},
+        2: {"RTW": {"NOTE": "one two", "PAYLOAD": {}}},
+    }
+    forms = {r["doc_id"]: r["f"] for r in xml.select("doc_id", msg.form_body(msg.xml_form_fields()).alias("f")).collect()}
+    assert forms == {
+        1: "EMPTY=&PAYLOAD=%7B%22z%22%3A%2201%22%2C%22a%22%3A%22x%26y%22%7D&SITE=a+b%26+%3Ci%3E&TOPIC=status",
+        2: "NOTE=one+two",
+    }
+
+
+def test_messages_are_reconciled(spark):
+    """Made-up posts and lines: delivered though written differently, lost, repeated, unposted."""
+    def text(topic: str, gap: str = "") -> str:
+        return f'{{"RTW":{gap}{{"TOPIC":{gap}"{topic}"}}}}'
+
+    rows = [
+        (1, "hub_send", 1, text("a")), (2, "hub_listen", 1, text("a", " ")), (3, "hub_send", None, text("b")),
+        (4, "hub_send", None, "<RTW><TOPIC>b</TOPIC></RTW>"), (5, "hub_listen", None, text("b")), (6, "hub_send", 1, text("c")),
+        (7, "hub_listen", 1, text("c")), (8, "hub_listen", 1, text("c")), (9, "hub_listen", 2, text("a")), (10, "hub_listen", 1, '{"RTW":'),
+    ]
+    landing = spark.createDataFrame(rows, "doc_id long, channel string, run_id long, body string").selectExpr("*", "0 AS thread_no", "timestamp_seconds(doc_id) AS landed_at")
+    found = {r["doc_id"]: (r["posted"], r["received"], r["outcome"]) for r in reconcile(landing).collect()}
+    assert found == {1: (1, 1, "delivered"), 3: (2, 1, "lost"), 6: (1, 2, "repeated"), 9: (0, 1, "unposted")}
