@@ -12,6 +12,7 @@ ascending key order, null keys first; equal keys keep no particular order. Other
 
 from __future__ import annotations
 
+import functools
 import os
 import string
 from collections.abc import Iterator
@@ -88,13 +89,19 @@ class _WordIds(dict):
         self.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False))))
 
 
+@functools.lru_cache(maxsize=1)
+def _known_words(tokenizer_json: str) -> _WordIds:
+    """The words that this Python process has met; each of its tasks adds to them."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return _WordIds(tokenizer)
+
+
 def _tokenize(tokenizer_json: str, end_id: int):
     schema = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("keys", pa.list_(pa.int64())), ("lengths", pa.binary()), ("ids", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        known = _WordIds(tokenizer)
+        known = _known_words(tokenizer_json)
         part, end = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
 
         def rows():
