@@ -12,15 +12,21 @@ _TEMPLATE_TOKEN = re.compile(r"\s*(?:(\d+)|([()&|]))")
 _TEMPLATE_CHARS = re.compile(r"[0-9 ()&|]*")
 _GREATEST_ID = 2**31 - 1
 
+# Operators among the steps of a template; filter ids are never negative.
+AND = -1
+OR = -2
+_OPERATORS = {"&": AND, "|": OR}
+
 
 class TemplateError(ValueError):
     """A template that cannot be read."""
 
 
-def template_to_dnf(template: str | None) -> list[list[int]]:
-    """Read a template into disjunctive normal form: a list of AND-groups of filter ids.
+def template_steps(template: str | None) -> list[int]:
+    """Read a template into postfix order: filter ids, each operator after its two operands.
 
-    ``1 | (2 & 3)`` gives ``[[1], [2, 3]]``. An empty template gives ``[]``. Raises
+    ``1 | (2 & 3)`` gives ``[1, 2, 3, AND, OR]``, as long as the template itself however it is
+    nested. An empty template gives ``[]``. Raises
     :class:`TemplateError` for characters other than digits, space, parentheses, ``&`` and
     ``|``, for unbalanced parentheses, and for two ids or two operators side by side.
     """
@@ -41,24 +47,18 @@ def template_to_dnf(template: str | None) -> list[list[int]]:
     if not tokens:
         return []
 
-    # Operands and operators wait on two stacks, so nesting may be as deep as the text is long.
-    operands: list[list[list[int]]] = []
+    # Operators wait on a stack until their right operand is complete, so nesting may be as deep as
+    # the text is long.
+    steps: list[int] = []
     waiting: list[str] = []
 
-    def combine() -> None:
-        right, left = operands.pop(), operands.pop()
-        if waiting.pop() == "|":
-            operands.append(left + right)
-        else:
-            operands.append([sorted(set(a) | set(b)) for a in left for b in right])
-
     wants_operand = True
     for token in tokens:
         if wants_operand:
             if token.isdigit():
                 if int(token) > _GREATEST_ID:
                     raise TemplateError(f"no filter can have the id {token}")
-                operands.append([[int(token)]])
+                steps.append(int(token))
                 wants_operand = False
             elif token == "(":
                 waiting.append(token)
@@ -66,12 +66,12 @@ def template_to_dnf(template: str | None) -> list[list[int]]:
                 raise TemplateError(f"unexpected {token!r} where a filter id is expected")
         elif token in ("&", "|"):
             while waiting and (waiting[-1] == "&" or waiting[-1] == token):
-                combine()
+                steps.append(_OPERATORS[waiting.pop()])
             waiting.append(token)
             wants_operand = True
         elif token == ")":
             while waiting and waiting[-1] != "(":
-                combine()
+                steps.append(_OPERATORS[waiting.pop()])
             if not waiting:
                 raise TemplateError("unbalanced parentheses")
             waiting.pop()
@@ -82,31 +82,24 @@ def template_to_dnf(template: str | None) -> list[list[int]]:
     while waiting:
         if waiting[-1] == "(":
             raise TemplateError("unbalanced parentheses")
-        combine()
-    groups = operands.pop()
-    unique: list[list[int]] = []
-    for g in groups:
-        if g not in unique:
-            unique.append(g)
-    return unique
+        steps.append(_OPERATORS[waiting.pop()])
+    return steps
 
 
 def template_ids(template: str | None) -> set[int]:
-    return {i for group in template_to_dnf(template) for i in group}
-
-
+    return {step for step in template_steps(template) if step >= 0}
 
 
-def dnf_frame(templates):
-    """Vectorised :func:`template_to_dnf` over a pandas Series: columns ``dnf`` and ``error``."""
+def steps_frame(templates):
+    """Vectorised :func:`template_steps` over a pandas Series: columns ``steps`` and ``error``."""
     import pandas as pd
 
-    dnfs, errors = [], []
+    steps, errors = [], []
     for t in templates:
         try:
-            dnfs.append(template_to_dnf(t))
+            steps.append(template_steps(t))
             errors.append(None)
         except TemplateError as exc:
-            dnfs.append(None)
+            steps.append(None)
             errors.append(str(exc))
-    return pd.DataFrame({"dnf": dnfs, "error": errors})
+    return pd.DataFrame({"steps": steps, "error": errors})

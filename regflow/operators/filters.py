@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regflow.functions.template import TemplateError, template_ids, template_to_dnf
+from regflow.functions.template import AND, TemplateError, template_ids, template_steps
 from regflow.functions.text import export_text, text_key, trim_control
 
 FILTER_TYPES = ("equal", "=", "like", "in", "between")
@@ -104,8 +104,8 @@ def filter_predicate(df: DataFrame, f: Filter) -> Column:
 
 def template_predicate(df: DataFrame, filters: Sequence[Filter], template: str | None) -> Column:
     """One boolean Column for ``template`` over ``filters`` (bound by id, never by position)."""
-    dnf = template_to_dnf(template)
-    if not dnf:
+    steps = template_steps(template)
+    if not steps:
         if filters:
             raise TemplateError("filters given but the template is empty")
         return F.lit(True)
@@ -114,20 +114,17 @@ def template_predicate(df: DataFrame, filters: Sequence[Filter], template: str |
         if f.id in by_id:
             raise ValueError(f"filter id {f.id} repeats")
         by_id[f.id] = f
-    missing = sorted({i for g in dnf for i in g} - set(by_id))
+    missing = sorted(template_ids(template) - set(by_id))
     if missing:
         raise TemplateError(f"template names ids without a filter: {missing}")
-    preds = {i: filter_predicate(df, by_id[i]) for i in {i for g in dnf for i in g}}
-    disjuncts = []
-    for group in dnf:
-        conj = preds[group[0]]
-        for i in group[1:]:
-            conj = conj & preds[i]
-        disjuncts.append(conj)
-    out = disjuncts[0]
-    for d in disjuncts[1:]:
-        out = out | d
-    return out
+    preds: list[Column] = []
+    for step in steps:
+        if step >= 0:
+            preds.append(filter_predicate(df, by_id[step]))
+        else:
+            right, left = preds.pop(), preds.pop()
+            preds.append(left & right if step == AND else left | right)
+    return preds.pop()
 
 
 def filter_template(df: DataFrame, filters: Sequence[Filter], template: str | None) -> DataFrame:
@@ -194,7 +191,7 @@ __all__ = [
     "stringify",
     "template_ids",
     "template_predicate",
-    "template_to_dnf",
+    "template_steps",
     "trim_control",
     "value_as_text",
 ]

@@ -17,8 +17,8 @@ How a table of requests is answered without pairing every request with every row
      covers, and the exact range is then checked on the candidates.
    A pattern made only of wildcards joins on the field alone; it matches nearly every row, so
    that work is the size of its answer.
-4. The template is held in disjunctive normal form; a row answers a request when some AND-group
-   has all of its filters matched (a count per group, row and request).
+4. The filters that a row matched are gathered per request, and the request's template is worked
+   out over them. Templates have no NOT, so a row without any match can't answer a request.
 5. Requests with no filters and an empty template take every row of their dataset (a join on
    the dataset name, the size of the answer).
 """
@@ -48,10 +48,6 @@ DATASETS = ("buildings", "properties", "people", "installations", "building_attr
 # Salt buckets for requests that take every row of a dataset (see answer_rows).
 TAKE_ALL_SALTS = 64
 
-# Up to this many like patterns are broadcast and tested against every distinct value of their
-# field; more patterns are matched through n-gram keys instead.
-LIKE_BROADCAST_LIMIT = 1024
-
 
 # ---- reading requests ----------------------------------------------------------------------
 
@@ -91,9 +87,9 @@ def explode_filters(requests: DataFrame) -> DataFrame:
 
 # ---- templates -----------------------------------------------------------------------------
 
-_DNF_TYPE = T.StructType(
+_STEPS_TYPE = T.StructType(
     [
-        T.StructField("dnf", T.ArrayType(T.ArrayType(T.IntegerType()))),
+        T.StructField("steps", T.ArrayType(T.IntegerType())),
         T.StructField("error", T.StringType()),
     ]
 )
@@ -102,8 +98,26 @@ _DNF_TYPE = T.StructType(
 # Python workers may not have this package installed; the template reader is plain Python, so it
 # travels with the UDF by value.
 cloudpickle.register_pickle_by_value(template_module)
-template_dnf = F.pandas_udf(template_module.dnf_frame, _DNF_TYPE)
-template_dnf.__doc__ = "Template text to (DNF groups of filter ids, error); Arrow-batched."
+read_template = F.pandas_udf(template_module.steps_frame, _STEPS_TYPE)
+read_template.__doc__ = "Template text to (steps in postfix order, error); Arrow-batched."
+
+
+def filter_ids(steps: Column) -> Column:
+    """The distinct filter ids among a template's steps; none for null."""
+    return F.array_distinct(F.filter(F.coalesce(steps, F.array().cast("array<int>")), lambda step: step >= 0))
+
+
+def template_holds(steps: Column, matched: Column) -> Column:
+    """Whether a template that isn't empty is true when exactly the filters ``matched`` are."""
+
+    def step_over(stack: Column, step: Column) -> Column:
+        left, right = F.element_at(stack, -2), F.element_at(stack, -1)
+        joined = F.when(step == template_module.AND, left & right).otherwise(left | right)
+        return F.when(step >= 0, F.concat(stack, F.array(F.array_contains(matched, step)))).otherwise(
+            F.concat(F.slice(stack, 1, F.size(stack) - 2), F.array(joined))
+        )
+
+    return F.element_at(F.aggregate(steps, F.array().cast("array<boolean>"), step_over), 1)
 
 
 # ---- dataset field catalogue ---------------------------------------------------------------
@@ -140,14 +154,14 @@ def converts(value: Column, col_type: Column) -> Column:
 
 
 def validate(requests: DataFrame, fields: DataFrame) -> DataFrame:
-    """Each request with ``valid``, ``reason`` and its template in DNF (``dnf``).
+    """Each request with ``valid``, ``reason`` and the ``steps`` of its template.
 
     ``requests`` comes from :func:`with_request`; ``fields`` lists (dataset, field, col_type).
     The per-filter checks join the small field catalogue; the per-request verdict is an
     aggregation over that request's own filters, so no group is larger than one request.
     """
-    req = requests.withColumn("_t", template_dnf(F.coalesce(F.col("template"), F.lit(""))))
-    req = req.withColumn("_used", F.flatten(F.coalesce(F.col("_t.dnf"), F.array().cast("array<array<int>>"))))
+    req = requests.withColumn("_t", read_template(F.coalesce(F.col("template"), F.lit(""))))
+    req = req.withColumn("_used", filter_ids(F.col("_t.steps")))
     flt = explode_filters(req)
     cat = fields.select(F.col("dataset").alias("_cd"), F.col("field").alias("_cf"), "col_type")
     flt = flt.join(cat, (flt["dataset"] == cat["_cd"]) & (flt["field"] == cat["_cf"]), "left")
@@ -178,19 +192,19 @@ def validate(requests: DataFrame, fields: DataFrame) -> DataFrame:
         F.min(F.when(F.col("_ferr").isNotNull(), F.struct("filter_pos", "_ferr"))).alias("_first_err"),
     )
     out = req.join(per_request, "doc_id", "left")
-    missing = F.array_except(F.array_distinct(F.col("_used")), F.coalesce(F.col("_ids"), F.array().cast("array<int>")))
+    missing = F.array_except(F.col("_used"), F.coalesce(F.col("_ids"), F.array().cast("array<int>")))
     has_filters = F.col("n_filters") > 0
     reason = (
         F.when(~F.col("parse_ok"), F.lit("not a JSON envelope with a request payload"))
         .when(~F.coalesce(F.col("dataset").isin(list(DATASETS)), F.lit(False)), F.concat(F.lit("unknown dataset "), F.coalesce(F.col("dataset"), F.lit("null"))))
         .when(F.col("_t.error").isNotNull(), F.concat(F.lit("bad template: "), F.col("_t.error")))
-        .when(has_filters & (F.size("_t.dnf") == 0), F.lit("filters given but the template is empty"))
+        .when(has_filters & (F.size("_t.steps") == 0), F.lit("filters given but the template is empty"))
         .when(F.col("_n_ids") != F.col("_n_distinct"), F.lit("a filter id repeats"))
         .when(has_filters & (F.col("_n_ids") < F.col("n_filters")), F.lit("a filter has no numeric id"))
         .when(F.size(missing) > 0, F.concat(F.lit("template names ids without a filter: "), F.array_join(missing.cast("array<string>"), ",")))
         .when(F.col("_first_err").isNotNull(), F.concat(F.lit("filter "), F.col("_first_err.filter_pos").cast("string"), F.lit(": "), F.col("_first_err._ferr")))
     )
-    return out.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).withColumn("dnf", F.col("_t.dnf")).drop(
+    return out.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).withColumn("steps", F.col("_t.steps")).drop(
         "_t", "_used", "_n_ids", "_n_distinct", "_ids", "_first_err"
     )
 
@@ -257,8 +271,7 @@ def text_bucket(x: Column) -> Column:
 
 def atoms_of(valid: DataFrame, fields: DataFrame) -> DataFrame:
     """Used filters of valid requests with the type class of their column."""
-    used = F.flatten(F.col("dnf"))
-    flt = explode_filters(valid.withColumn("_used", used)).filter(F.array_contains(F.col("_used"), F.col("filter_id")))
+    flt = explode_filters(valid.withColumn("_used", filter_ids(F.col("steps")))).filter(F.array_contains(F.col("_used"), F.col("filter_id")))
     cat = fields.select(F.col("dataset").alias("_cd"), F.col("field").alias("_cf"), "col_type")
     flt = flt.join(cat, (flt["dataset"] == cat["_cd"]) & (flt["field"] == cat["_cf"]), "inner")
     return flt.select("doc_id", "dataset", "filter_id", "field", "type", F.coalesce("values", F.array().cast("array<string>")).alias("values"), "col_type")
@@ -277,6 +290,12 @@ def _cell_key(c: DataFrame) -> Column:
     return F.coalesce(c["n"].cast("string"), c["t"].cast("string"), c["s"])
 
 
+def _grams(text: Column, length: Column) -> Column:
+    """The distinct substrings of one, two or three characters; a look-ahead finds one at each place."""
+    by_length = {n: F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)) for n in (1, 2, 3)}
+    return F.array_distinct(F.when(length == 1, by_length[1]).when(length == 2, by_length[2]).otherwise(by_length[3]))
+
+
 def match_atoms(atoms: DataFrame, cells: DataFrame, by_table: bool = False) -> DataFrame:
     """(doc_id, filter_id, result_table, _row) for every atom and cell that satisfy it.
 
@@ -316,21 +335,15 @@ def match_atoms(atoms: DataFrame, cells: DataFrame, by_table: bool = False) -> D
     pattern = like_contains_pattern(F.col("_p"))
     lk = lk.withColumn("_pattern", pattern)
     keyed = lk.filter(F.col("_g") > 0)
-    if keyed.count() <= LIKE_BROADCAST_LIMIT:
-        # Few patterns (counted above): send them to every task and test each distinct value
-        # against the patterns of its own field; the work is values x patterns-per-field.
-        cand = cells.join(F.broadcast(keyed), (cells["field"] == keyed["_af"]) & same_table(cells, keyed), "inner")
-    else:
-        # Many patterns: meet values and patterns on a shared n-gram instead.
-        lengths = keyed.select(F.col("_af").alias("_lf"), F.col("_g").alias("_lg")).distinct()
-        cg = cells.join(lengths, cells["field"] == lengths["_lf"], "inner")
-        n_grams = F.greatest(F.length("s") - F.col("_lg") + F.lit(1), F.lit(0))
-        grams = F.array_distinct(F.transform(F.array_repeat(F.lit(0), n_grams), lambda _, i: F.substr(F.col("s"), i + 1, F.col("_lg"))))
-        cg = cg.select("result_table", "_row", "field", "s", F.col("_lg"), F.explode(grams).alias("_cgram"))
-        cand = cg.join(
-            keyed, (cg["field"] == keyed["_af"]) & (cg["_lg"] == keyed["_g"]) & (cg["_cgram"] == keyed["_gram"]) & same_table(cg, keyed), "inner"
-        )
-    out.append(cand.filter(F.like(F.col("s"), F.col("_pattern"))).select("doc_id", "filter_id", "result_table", "field", "_row").distinct())
+    lengths = keyed.select(F.col("_af").alias("_lf"), F.col("_g").alias("_lg")).distinct()
+    # Values can be long, so their grams travel with a hash; the candidates fetch the text again.
+    texts = cells.select("result_table", "_row", "field", "s", F.xxhash64("result_table", "field", "_vk").alias("_id"))
+    cg = texts.join(lengths, texts["field"] == lengths["_lf"], "inner")
+    cg = cg.select("result_table", "field", "_id", "_lg", F.explode(_grams(F.col("s"), F.col("_lg"))).alias("_cgram"))
+    met = cg.join(
+        keyed, (cg["field"] == keyed["_af"]) & (cg["_lg"] == keyed["_g"]) & (cg["_cgram"] == keyed["_gram"]) & same_table(cg, keyed), "inner"
+    ).select("_id", "doc_id", "filter_id", "_pattern")
+    out.append(met.join(texts, "_id").filter(F.like(F.col("s"), F.col("_pattern"))).select("doc_id", "filter_id", "result_table", "field", "_row"))
     wild = lk.filter(F.col("_g") == 0)
     wc = cells.join(wild, (cells["field"] == wild["_af"]) & same_table(cells, wild), "inner").filter(F.like(F.col("s"), F.col("_pattern")))
     out.append(wc.select("doc_id", "filter_id", "result_table", "field", "_row"))
@@ -387,20 +400,15 @@ def answer_rows(valid: DataFrame, dataset: Dataset, fields: DataFrame, names: tu
     mine = valid.filter(F.col("dataset").isin(list(names)))
     atoms = atoms_of(mine, fields)
     matches = match_atoms(atoms, dataset.cells, by_table=by_table).distinct()
-    groups = mine.select("doc_id", F.posexplode("dnf").alias("_conj", "_ids")).select(
-        "doc_id", "_conj", F.size("_ids").alias("_need"), F.explode("_ids").alias("filter_id")
-    )
-    hit = matches.join(groups, ["doc_id", "filter_id"], "inner")
+    per_row = matches.groupBy("doc_id", "result_table", "_row").agg(F.collect_set("filter_id").alias("_matched"))
     selected = (
-        hit.groupBy("doc_id", "_conj", "result_table", "_row", "_need")
-        .agg(F.count(F.lit(1)).alias("_have"))
-        .filter(F.col("_have") == F.col("_need"))
+        per_row.join(mine.select("doc_id", "steps"), "doc_id", "inner")
+        .filter(template_holds(F.col("steps"), F.col("_matched")))
         .select("doc_id", "result_table", "_row")
-        .distinct()
     )
     # Requests without filters take every row of their dataset. The dataset name is one hot
     # key, so rows are spread over salt buckets and each such request is copied to every bucket.
-    take_all = mine.filter(F.size("dnf") == 0).select("doc_id", F.col("dataset").alias("_ds"))
+    take_all = mine.filter(F.size("steps") == 0).select("doc_id", F.col("dataset").alias("_ds"))
     take_all = take_all.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(TAKE_ALL_SALTS - 1))))
     ds_of = F.col("result_table") if by_table else F.lit(dataset.name)
     rows = dataset.rows.select("result_table", "_row", ds_of.alias("_ds"), F.pmod(F.xxhash64("_row"), F.lit(TAKE_ALL_SALTS)).alias("_salt"))

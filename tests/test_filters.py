@@ -6,30 +6,31 @@ import datetime as dt
 
 import pytest
 
-from regflow.functions.template import TemplateError, template_to_dnf
+from regflow.functions.template import AND, OR, TemplateError, template_steps
 from regflow.operators.filters import Filter, filter_template, stringify
 
 
 @pytest.mark.parametrize(
-    "template,dnf",
+    "template,steps",
     [
-        ("1 | (2 & 3)", [[1], [2, 3]]),
-        ("2 & 1", [[1, 2]]),
-        ("1 & 2 | 3", [[1, 2], [3]]),
-        ("1 & (2 | 3)", [[1, 2], [1, 3]]),
-        ("10 | 1", [[10], [1]]),
+        ("1 | (2 & 3)", [1, 2, 3, AND, OR]),
+        ("2 & 1", [2, 1, AND]),
+        ("1 & 2 | 3", [1, 2, AND, 3, OR]),
+        ("1 | 2 & 3", [1, 2, 3, AND, OR]),
+        ("1 & (2 | 3)", [1, 2, 3, OR, AND]),
+        ("10 | 1", [10, 1, OR]),
         ("", []),
         ("  ", []),
     ],
 )
-def test_template_dnf(template, dnf):
-    assert template_to_dnf(template) == dnf
+def test_template_steps(template, steps):
+    assert template_steps(template) == steps
 
 
 @pytest.mark.parametrize("template", ["1 2", "1 & | 2", "(1 | 2", "1 | 2)", "1 | 2; drop", "& 1", "1 &", "()"])
 def test_bad_templates(template):
     with pytest.raises(TemplateError):
-        template_to_dnf(template)
+        template_steps(template)
 
 
 @pytest.fixture(scope="module")
@@ -95,8 +96,12 @@ def test_stringify(spark):
 @pytest.mark.parametrize("template", ["99999999999", "(" * 3000, "1\n", "1 2", "1 &", ")1(", "(1"])
 def test_bad_templates_are_refused(template):
     with pytest.raises(TemplateError):
-        template_to_dnf(template)
+        template_steps(template)
 
 
 def test_deep_nesting_is_read():
-    assert template_to_dnf("(" * 3000 + "1 | 2 & 3" + ")" * 3000) == [[1], [2, 3]]
+    assert template_steps("(" * 3000 + "1 | 2 & 3" + ")" * 3000) == [1, 2, 3, AND, OR]
+
+
+def test_steps_grow_with_the_template_alone():
+    assert len(template_steps(" & ".join(f"({i} | {i + 1})" for i in range(0, 80, 2)))) == 159

@@ -3,11 +3,16 @@ plain column-predicate filters, over the regular and the odd tables."""
 
 from __future__ import annotations
 
+import json
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from regflow.functions.text import text_key
+from regflow.operators import requests as rq
 from regflow.operators.filters import Filter, filter_template, stringify
+from regflow.operators.messages import with_envelope
 from regflow.operators.pivot import ATTRIBUTE_KEYS, IDENTITY_KEYS, discover_fields, label_key
 from regflow.plans import requests as rp
 from tests.helpers import canon
@@ -76,12 +81,61 @@ def test_answers_equal_one_request_at_a_time(spark, request, which):
         assert got.get(req["doc_id"], set()) == _brute_force(spark, sources, req), req["doc_id"]
 
 
-def test_ngram_path_equals_broadcast_path(spark, small_dir, monkeypatch):
-    from regflow.operators import requests as rq
+def test_templates_hold_as_in_python(spark):
+    templates = ["1", "1 & 2", "1 | 2 & 3", "(1 | 2) & 3", "1 & (2 | 3) & (1 | 3)", " & ".join(["(1 | 2)", "(2 | 3)"] * 12)]
+    matched = [[i for i in (1, 2, 3) if bits >> i & 1] for bits in range(0, 16, 2)]
+    cases = spark.createDataFrame([(t, m) for t in templates for m in matched], "template string, matched array<int>")
+    held = cases.withColumn("steps", rq.read_template("template").steps).select("template", "matched", rq.template_holds(F.col("steps"), F.col("matched")).alias("holds"))
+    for r in held.collect():
+        python = re.sub(r"\d+", lambda i: str(int(i[0]) in r.matched), r.template).replace("&", "and").replace("|", "or")
+        assert r.holds == eval(python), r
+
+
+def test_like_patterns_meet_every_value_that_holds_them(spark):
+    values = ["", "a", "ab", "abc", "xabcx", "ab\ncd", "\U0001f525 fire", "a_b", "aXb", "long " * 500 + "tail"]
+    patterns = ["a", "ab", "abc", "b\nc", "\U0001f525 f", "a_b", "a%c", "tail", "%", "_", "none"]
+    cells = spark.createDataFrame([("t", i, "f", v) for i, v in enumerate(values)], "result_table string, _row long, field string, s string")
+    cells = cells.withColumns({"n": F.lit(None).cast("double"), "t": F.lit(None).cast("timestamp_ntz")})
+    atoms = spark.createDataFrame([(i, "t", 1, "f", "like", [p], "string") for i, p in enumerate(patterns)], "doc_id long, dataset string, filter_id int, field string, type string, values array<string>, col_type string")
+    found = {(r.doc_id, r._row) for r in rq.match_atoms(atoms, cells).collect()}
+    wanted = {
+        (i, j)
+        for i, p in enumerate(patterns)
+        for j, v in enumerate(values)
+        if re.search("".join({"%": ".*", "_": "."}.get(c, re.escape(c)) for c in p), v, re.DOTALL)
+    }
+    assert found == wanted
+
+
+def _request(filters, template, **more) -> str:
+    return json.dumps({"RTW": {"TOPIC": "queryrequest", "PAYLOAD": {"request_name": "buildings", "filters": filters, "template": template, **more}}})
 
-    def rows():
-        return {(a.doc_id, a.result_table, canon(a.row)) for a in rp.answer_requests(spark, small_dir).collect()}
 
-    broadcast = rows()
-    monkeypatch.setattr(rq, "LIKE_BROADCAST_LIMIT", -1)
-    assert rows() == broadcast
+def test_bad_requests_get_a_verdict_beside_good_ones(spark, small_dir):
+    """The requests are made up for the test."""
+    name = {"id": 1, "field": "building_name", "type": "like", "values": ["skole"]}
+    year = {"id": 2, "field": "year_built", "type": "between", "values": ["1900", "Infinity"]}
+    cases = [
+        (_request([name], "1"), True),
+        (_request([], ""), True),
+        (_request([name, {**name, "id": 3}], "1 & 3"), True),
+        (_request([name], "99999999999"), False),
+        (_request([name], "(" * 3000 + "1"), False),
+        (_request([name], "1\n"), False),
+        (_request([name], "1 | 4"), False),
+        (_request([name], ""), False),
+        (_request([name, name], "1"), False),
+        (_request([{**name, "field": "no_such_field"}], "1"), False),
+        (_request([{**name, "type": "near"}], "1"), False),
+        (_request([{**name, "type": "between"}], "1"), False),
+        (_request([{**year, "values": ["old", "new"]}], "2"), False),
+        (_request([name], "1", request_name="ships"), False),
+        ("{}", False),
+        ("cut {", False),
+    ]
+    docs = spark.createDataFrame([(i, "folder", None, body) for i, (body, _) in enumerate(cases)], "doc_id bigint, channel string, source_name string, body string")
+    sources = rp.RequestSources(spark, small_dir)
+    verdicts = rq.validate(rq.with_request(with_envelope(docs)), sources.fields())
+    got = {r.doc_id: r for r in verdicts.select("doc_id", "valid", "reason").collect()}
+    assert {i: r.valid for i, r in got.items()} == {i: valid for i, (_, valid) in enumerate(cases)}
+    assert all((r.reason is None) == r.valid for r in got.values())
