@@ -90,8 +90,9 @@ def enriched_assets(asset: DataFrame, building: DataFrame, estate: DataFrame, as
         F.rtrim("internal_no").alias("estate_internal_no"),
     )
     t = type_lookup(asset_type)
-    ab = a.join(b, (a["_a_building"] == b["building_id"]) & (a["_a_estate"] == b["_b_estate"]), "inner")
-    abe = ab.join(e, ab["_a_estate"] == e["estate_id"], "inner")
+    # Estates differ greatly in size, so they meet the few buildings; assets are dealt out by building.
+    be = b.join(e, b["_b_estate"] == e["estate_id"], "inner")
+    abe = a.join(be, (a["_a_building"] == be["building_id"]) & (a["_a_estate"] == be["_b_estate"]), "inner")
     abet = abe.join(t, (abe["_a_type_key"] == t["_type_key"]) & (abe["tenant_id"] == t["_type_tenant"]), "inner")
     return abet.select(
         "asset_id",
@@ -170,7 +171,8 @@ def lookup_choices(long: DataFrame, choice_value: DataFrame) -> DataFrame:
 
 def decoded_values(decoded_long: DataFrame) -> DataFrame:
     """Long listing: the display text when one matched, else the raw value, right-trimmed,
-    beside the matched code and text as stored; ordered by label."""
+    beside the matched code and text as stored; ordered by label, then by value id, so that a
+    frequent label is sorted by more than one task."""
     return decoded_long.select(
         "value_id",
         "building_name",
@@ -183,7 +185,7 @@ def decoded_values(decoded_long: DataFrame) -> DataFrame:
         F.rtrim(null_fallback("choice_text", "value_text")).alias("decoded"),
         "choice_code",
         "choice_text",
-    ).orderBy("label")
+    ).orderBy("label", "value_id")
 
 
 def choice_field_usage(asset_field: DataFrame, field_value: DataFrame, asset: DataFrame, choice_value: DataFrame) -> DataFrame:
