@@ -29,9 +29,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _without(docs, score_toxicity(docs, read_table(spark, sf_dir, "labels")).filter(F.col("score") >= TOXIC_FROM))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a hash of id and text. It tells rows without an id, and several texts
+    with the same id, apart."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    return _without(docs, near_duplicates(docs).filter("doc_id <> component_id"))
+    """One document of each group of near copies: the one with the smallest id, once however often it
+    is stored."""
+    keyed = _keyed(docs)
+    rows = keyed.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    groups = near_duplicates(keyed, key="_row").select("_row", "component_id").distinct().join(rows, "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row", "copies")).alias("first"))
+    kept = staged(first.select("first._row", "first.copies"), "kept-rows")
+    # Only rows that are stored repeatedly need to meet their copies.
+    once = keyed.join(kept.filter("copies = 1"), "_row", "left_semi")
+    repeated = keyed.join(kept.filter("copies > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    return once.union(repeated).drop("_row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
