@@ -19,20 +19,22 @@ from regflow.llm.toxicity import score_toxicity
 from regflow.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents that aren't among ``rejected``; those without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a hash of id and text. Decisions return by it, so they also reach rows
+    without an id, and only the right ones of several texts with the same id."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents below the toxicity threshold."""
-    return _without(docs, score_toxicity(docs, read_table(spark, sf_dir, "labels")).filter(F.col("score") >= TOXIC_FROM))
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Documents that aren't among ``rejected``."""
+    return keyed.join(rejected.select("_row").distinct(), "_row", "left_anti").drop("_row")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, a hash of id and text. It tells rows without an id, and several texts
-    with the same id, apart."""
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents below the toxicity threshold."""
+    keyed = _keyed(docs)
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").join(keyed.select("doc_id", "_row").distinct(), "doc_id")
+    return _without(keyed, score_toxicity(keyed, labels, key="_row").filter(F.col("score") >= TOXIC_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    return _without(docs, contaminated_documents(docs, read_table(spark, sf_dir, "benchmark")))
+    keyed = _keyed(docs)
+    return _without(keyed, contaminated_documents(keyed, read_table(spark, sf_dir, "benchmark"), key="_row"))
 
 
 def mask_secret_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

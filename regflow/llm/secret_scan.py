@@ -82,10 +82,9 @@ def spans_text(spans, kinds: tuple[str, ...]):
 
 def mask_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", length: str | None = "n_chars") -> DataFrame:
     """``docs`` with each secret replaced by ``[secret]`` and ``length`` (if any) set anew there."""
-    findings, _ = scan_unseen(docs, None, key, text)
-    marked = findings.filter((F.size("spans") > 0) & F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).distinct()
-    both = (F.col(key) == F.col("_key")) & (F.sha2(F.col(text).cast("binary"), 256) == F.col("_blob"))
-    joined = docs.join(marked, both, "left")
+    _, contents = scan_unseen(docs, None, key, text)
+    marked = contents.filter(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
+    joined = docs.join(marked, F.sha2(F.col(text).cast("binary"), 256) == F.col("_blob"), "left")
     masked = joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(_masked_text(F.col(text), F.col("_spans"))))
     if length:
         masked = masked.withColumn(length, F.when(F.col("_spans").isNull(), F.col(length)).otherwise(F.length(text).cast("long")))

@@ -119,6 +119,8 @@ def test_only_unseen_contents_are_scanned(docs, nothing):
     row = masked.filter(F.col("doc_id") == len(TEXTS) - 1).first()
     assert row["text"] == 'x [secret]" and token: short' and row["n_chars"] == len(row["text"])
     assert scan_unseen(nothing)[0].count() == 0
+    without_id = mask_secrets(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    assert sorted(r["text"] or "" for r in without_id.collect()) == sorted(r["text"] or "" for r in masked.collect())
 
 
 def test_repeated_bytes_match_brute_force(docs, nothing):
