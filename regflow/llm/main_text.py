@@ -16,8 +16,8 @@ become one space, and blocks are joined by an empty line. Broken markup is read
 common cases: unclosed elements end with their parent, paragraphs and list items at the next one.
 
 Null and empty pages have an empty text. Pages without a URL or host, or of a site with fewer than
-``FEWEST`` pages, are judged by declared elements only. Repeated rows count as pages each. Other
-columns are ignored.
+``FEWEST`` pages, are judged by declared elements only. Pages of a site with the same HTML count once
+in its tree, so stored copies don't make an article look like furniture. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -129,38 +129,49 @@ def main_text(html: str | None, furniture: set[str]) -> str:
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, path, kind, held, n): what elements hold, text or kinds of elements, summed up for the
-    task's pages as far as memory allows."""
-    schema = pa.schema([("host", pa.string()), ("path", pa.string()), ("kind", pa.string()), ("held", pa.int64()), ("n", pa.int64())])
+    """(host, page, nodes): what the elements of each page hold, text or kinds of elements, and how
+    often. ``page`` is a hash of the HTML; copies that a task has just met are left out."""
+    node = pa.struct([("path", pa.string()), ("kind", pa.string()), ("held", pa.int64()), ("n", pa.int64())])
+    schema = pa.schema([("host", pa.string()), ("page", pa.int64()), ("nodes", pa.list_(node))])
 
     def rows():
-        seen: Counter = Counter()
+        met: set[tuple[str, int]] = set()
         for batch in batches:
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                inner: dict[str, list[str]] = {}
-                for path, text, _ in page_blocks(html or ""):
-                    seen[host, path, "content", text] += 1
-                    parent, _, name = path.rpartition("/")
-                    inner.setdefault(parent, []).append(name)
-                for path, names in inner.items():
-                    seen[host, path, "presentation", " ".join(names)] += 1
-                if len(seen) > 50_000:
-                    yield from flush(seen)
-        yield from flush(seen)
+                page = _code(html or "")
+                if (host, page) in met:
+                    continue
+                if len(met) >= 100_000:
+                    met.clear()
+                met.add((host, page))
+                yield host, page, [(path, kind, _code(held), n) for (path, kind, held), n in _held(html or "").items()]
+
+    yield from batches_of(rows(), schema, 500)
+
+
+def _code(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
-    def flush(seen: Counter):
-        for (host, path, kind, held), n in seen.items():
-            yield host, path, kind, xxhash.xxh3_64_intdigest(held) - (1 << 63), n
-        seen.clear()
 
-    yield from batches_of(rows(), schema)
+def _held(html: str) -> Counter:
+    """How often each element (path, kind, held) of the page holds what."""
+    seen: Counter = Counter()
+    inner: dict[str, list[str]] = {}
+    for path, text, _ in page_blocks(html):
+        seen[path, "content", text] += 1
+        parent, _, name = path.rpartition("/")
+        inner.setdefault(parent, []).append(name)
+    for path, names in inner.items():
+        seen[path, "presentation", " ".join(names)] += 1
+    return seen
 
 
 def site_furniture(pages: DataFrame) -> DataFrame:
     """(host, furniture): the paths of each site's branches of low importance. ``pages`` has the
     columns host and html."""
-    held = pages.filter("host IS NOT NULL").mapInArrow(_nodes, "host string, path string, kind string, held long, n long")
-    counts = held.groupBy("host", "path", "kind", "held").agg(F.sum("n").alias("n"))
+    held = pages.filter("host IS NOT NULL").mapInArrow(_nodes, "host string, page long, nodes array<struct<path:string,kind:string,held:long,n:long>>")
+    distinct = held.dropDuplicates(["host", "page"]).select("host", F.inline("nodes"))
+    counts = distinct.groupBy("host", "path", "kind", "held").agg(F.sum("n").alias("n"))
     total = F.sum("n")
     entropy = (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)
     importance = staged(counts.groupBy("host", "path", "kind").agg(total.alias("n"), entropy.alias("importance")).filter(F.col("n") >= FEWEST), "style-tree")

@@ -69,3 +69,16 @@ def test_neighbours_match_brute_force(spark):
         found += len(set(ids) & set(np.lexsort((np.arange(300), far))[:10].tolist()))
     assert found >= 0.9 * 60
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_stored_copies_of_a_page_change_no_text(spark):
+    pages = [(i, f"https://site.test/{i}", f"<div class=menu2>Home</div><div><h1>Title {i}</h1><p>Made-up story {i * 7}</p></div>") for i in range(6)]
+    copies = [(100 + i, *pages[0][1:]) for i in range(40)]
+    lone = [(200 + i, "https://copies.test/", "<p>Only story</p>") for i in range(8)]
+
+    def texts(rows):
+        return {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)).collect()}
+
+    few, many = texts(pages), texts(pages + copies + lone)
+    assert few == {i: f"Title {i}\n\nMade-up story {i * 7}" for i in range(6)}
+    assert many == few | {i: few[0] for i, *_ in copies} | {i: "Only story" for i, *_ in lone}
