@@ -6,17 +6,20 @@ links joins them.
 
 1. Each document gets a sketch: the smallest hash of its set under each of 64 hash functions.
    Documents with equal sets are one from here on.
-2. Several trees branch the documents. At a node, positions of the sketch are chosen by the node
+2. Several trees branch the documents. At a node, two positions of the sketch are chosen by the node
    alone, and a document goes to one child for each, named by its hash there. Similar documents
-   keep meeting, others part.
+   meet in ever more nodes, others part.
 3. Nodes of up to ``NODE`` documents are compared exhaustively on their full sets. Larger ones
-   branch further. A node that ``LEVELS`` branchings leave large holds nearly equal sets: it is cut
-   into parts, each compared together with the same few documents of the node, which join them.
+   branch further. Those that ``LEVELS`` branchings leave large hold nearly equal sets. The ones with
+   the same smallest document are united, and cut into parts, each compared together with the same
+   few documents of the node, which join them.
 4. The confirmed links give the components. Documents of a large node that this leaves outside its
    main component are then compared with the whole node, in blocks, so no link within it is lost.
 
-A pair at the threshold shares a given tree's first node with probability 0.95, so four trees miss
-it fewer than once in 100,000 times; pairs above it, less often still.
+A pair that agrees in s of the sketch shares 2s nodes of the next level for each that it shares now,
+so above s = 0.5 its nodes grow in number however long they stay
+large. Over all sketches, a pair at 0.8 is expected to share no last node less than twice in
+10,000 times; pairs above it, less often still.
 
 Words are split at ASCII white space, with A-Z in lower case. A text of fewer than five words has
 its whole word sequence as its only run; one without words (null, empty or blank) has an empty set
@@ -40,7 +43,7 @@ WORDS = 5
 SKETCH = 64
 TREES = 4
 FIRST_LEVELS = 2
-LEVELS = 14
+LEVELS = 6
 NODE = 256
 ANCHORS = 8
 
@@ -85,17 +88,14 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from batches_of(rows(), schema)
 
 
-def _branches(nodes: np.ndarray, sketches: np.ndarray, wide: bool) -> tuple[np.ndarray, np.ndarray]:
-    """(row, child) for each document row and each position chosen at its node: two positions when
-    ``wide``, else one, and a second at a quarter of the nodes."""
-    rows = np.arange(len(nodes))
+def _branches(nodes: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, child) for each document row and each of the two positions chosen at its node."""
     out = []
     for way in range(2):
         chosen = mix(nodes + np.uint64(way + 1))
-        goes = rows if wide or way == 0 else rows[(chosen >> np.uint64(40)) % np.uint64(4) == 0]
-        at = (chosen % np.uint64(SKETCH)).astype(np.int64)[goes]
-        out.append((goes, mix(chosen[goes] ^ (sketches[goes, at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))))
-    return np.concatenate([r for r, _ in out]), np.concatenate([c for _, c in out])
+        at = (chosen % np.uint64(SKETCH)).astype(np.int64)
+        out.append(mix(chosen ^ (sketches[np.arange(len(nodes)), at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))))
+    return np.tile(np.arange(len(nodes)), 2), np.concatenate(out)
 
 
 _NODES = pa.schema([("node", pa.int64()), ("key", pa.int64())])
@@ -111,7 +111,7 @@ def _first_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tree in range(TREES):
             rows, nodes = np.arange(len(keys)), np.full(len(keys), mix(np.uint64([tree + 100]))[0], np.uint64)
             for _ in range(FIRST_LEVELS):
-                kept, nodes = _branches(nodes, sketches[rows], wide=True)
+                kept, nodes = _branches(nodes, sketches[rows])
                 rows = rows[kept]
             yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(keys[rows])], schema=_NODES)
 
@@ -119,16 +119,16 @@ def _first_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _next_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            rows, nodes = _branches(batch.column("node").to_numpy().view(np.uint64), _sketch_matrix(batch), wide=False)
+            rows, nodes = _branches(batch.column("node").to_numpy().view(np.uint64), _sketch_matrix(batch))
             yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(batch.column("key").to_numpy()[rows])], schema=_NODES)
 
 
 def _shared_nodes(nodes: DataFrame) -> DataFrame:
-    """(node, key, size) of nodes with two documents or more; of nodes with the same documents,
-    one. Nodes are summed up before they are joined, so a node holding most documents is only ever
-    dealt out as single rows."""
+    """(node, key, size) of nodes with two documents or more; of small nodes with the same documents,
+    one. Large ones all stay, as each branches in its own way. Nodes are summed up before they are
+    joined, so a node holding most documents is only ever dealt out as single rows."""
     sums = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("key")).alias("who"), F.sum(F.xxhash64("key") % 1_000_003).alias("too"))
-    one = sums.filter("size > 1").groupBy("size", "who", "too").agg(F.min("node").alias("node")).select("node", "size")
+    one = sums.filter("size > 1").groupBy("size", "who", "too", F.when(F.col("size") > NODE, F.col("node"))).agg(F.min("node").alias("node")).select("node", "size")
     return staged(nodes.join(one, "node"), "shared-nodes")
 
 
@@ -143,7 +143,15 @@ def _candidate_nodes(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
             break
         shared = _shared_nodes(large.select("node", "key").join(sketches.select("key", "sketch"), "key").mapInArrow(_next_nodes, "node long, key long").distinct())
         small = small.union(shared.filter(F.col("size") <= NODE).select("node", "key"))
-    return small, shared.filter(F.col("size") > NODE)
+    return small, _united(shared.filter(F.col("size") > NODE))
+
+
+def _united(large: DataFrame) -> DataFrame:
+    """(node, key, size): nodes with the same smallest document as one, so every two documents that
+    shared a node still do. The many nodes of a group of near copies become a few."""
+    first = large.groupBy("node").agg(F.min("key").alias("first"))
+    members = staged(large.select("node", "key").join(first, "node").select(F.col("first").alias("node"), "key").distinct(), "united-nodes")
+    return members.join(members.groupBy("node").agg(F.count(F.lit(1)).alias("size")), "node")
 
 
 def _parts_with_anchors(large: DataFrame) -> DataFrame:

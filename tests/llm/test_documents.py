@@ -91,6 +91,15 @@ def test_chains_through_nodes_that_stay_large(spark, monkeypatch):
     assert found == {**{i: 0 for i, _ in chain}, **{i: i for i, _ in lone}}
 
 
+def test_copies_at_the_threshold_of_a_large_group(spark):
+    """Each copy is linked with the group's texts but with no other copy."""
+    words = prose(1004).split()
+    group = [(i, " ".join([*words[:-1], f"end{i}"])) for i in range(300)]
+    copies = [(1000 + i, " ".join([*words[: 20 * i], *prose(96).split(), *words[20 * i + 96 :]])) for i in range(45)]
+    found = near_duplicates(spark.createDataFrame(group + copies, "doc_id long, text string").repartition(4)).collect()
+    assert [r["doc_id"] for r in found if r["component_id"] != 0] == []
+
+
 def test_components_of_a_long_path(spark):
     path = [(i, i + 1) for i in range(0, 40)] + [(100, 101), (101, 101), (101, 100), (None, 3)]
     rows = dict(connected_components(spark.createDataFrame(path, "a long, b long")).collect())
