@@ -94,15 +94,10 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each document loses when every string of 400 bytes that occurs elsewhere is removed, and
     a digest of what is left."""
-    docs = read_table(spark, base_dir, "documents")
-    cut = repeated_strings(docs).filter("kept IS NOT NULL").select(
+    return repeated_strings(read_table(spark, base_dir, "documents")).select(
         "doc_id",
-        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-    )
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    whole = docs.select("doc_id", F.length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
-    return whole.join(cut.dropDuplicates(["doc_id"]), "doc_id", "left").select(
-        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"), F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"), F.coalesce("kept_sha256", "whole").alias("kept_sha256")
+        "n_bytes",
+        F.coalesce(F.col("n_bytes") - F.length("kept"), F.lit(0)).cast("long").alias("n_removed"),
+        F.when(F.col("kept").isNull(), 0).otherwise(F.size("spans")).cast("long").alias("n_spans"),
+        F.coalesce(F.sha2("kept", 256), "text_sha256").alias("kept_sha256"),
     )

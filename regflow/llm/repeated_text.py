@@ -132,8 +132,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``key``, ``n_bytes``, ``spans``, ``kept``) for each row: the maximal runs of bytes that
-    repeated strings cover, and the remaining bytes; ``kept`` is null where all remain."""
+    """(``key``, ``n_bytes``, ``text_sha256``, ``spans``, ``kept``) for each row: size and digest of the
+    whole text, the maximal runs of bytes that repeated strings cover, and the remaining bytes;
+    ``kept`` is null where all remain."""
     read = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("code", F.xxhash64("key", "text"))
     long = read.filter(F.octet_length("text") >= LENGTH).select("code", "text")
     names = staged(long.mapInArrow(_sample, "name long, code long, at int"), "sampled-names")
@@ -157,5 +158,5 @@ def repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
     found = judged.filter("repeats").select("code", "low", "high").union(single).groupBy("code").agg(F.collect_set(F.struct("low", "high")).alias("found"))
     cut = suspects.select("code", "text").dropDuplicates(["code"]).join(found, "code").mapInArrow(_cut, "code long, spans array<struct<start:int,end:int>>, kept binary")
-    sizes = read.select("key", "code", F.octet_length("text").cast("long").alias("n_bytes"))
-    return sizes.join(cut, "code", "left").select(F.col("key").alias(key), "n_bytes", "spans", "kept")
+    sizes = read.select("key", "code", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
+    return sizes.join(cut, "code", "left").select(F.col("key").alias(key), "n_bytes", "text_sha256", "spans", "kept")

@@ -3,6 +3,7 @@ texts, repeated rows, ties, empty tables and extra columns with clashing names."
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -11,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import regflow.llm.near_duplicates as near_duplicates_module
+from regflow.llm import queries
 from regflow.llm.byte_bpe import SPLIT_PATTERN, decode, encode, read_ranks
 from regflow.llm.components import connected_components
 from regflow.llm.decontamination import contaminated_documents
@@ -148,6 +150,16 @@ def test_repeated_bytes_match_brute_force(docs, nothing):
     assert repeated_strings(nothing).count() == 0
 
 
+def test_passages_removed_from_rows_that_share_an_id_or_have_none(spark, monkeypatch):
+    passage, rest, lone = prose(100), "! " + prose(20), prose(30)
+    rows = [(None, passage + rest), (1, passage), (1, lone)]
+    monkeypatch.setattr(queries, "read_table", lambda *_: spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {(r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in queries.repeated_passages(spark, "").collect()}
+    n = len(passage)
+    expected = [(None, n + len(rest), n, 1, rest), (1, n, n, 1, ""), (1, len(lone), 0, 0, lone)]
+    assert found == {(*r, hashlib.sha256(kept.encode()).hexdigest()) for *r, kept in expected}
+
+
 def test_token_files_keep_order_and_ids(spark, docs):
     from tokenizers import Tokenizer
 
