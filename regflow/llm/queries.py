@@ -13,6 +13,7 @@ from regflow.llm.near_duplicates import near_duplicates
 from regflow.llm.neighbours import nearest_neighbours
 from regflow.llm.quality import score_quality
 from regflow.llm.repeated_text import repeated_strings
+from regflow.llm.repeated_windows import remove_repeated_windows
 from regflow.llm.secret_scan import KINDS, scan_unseen, spans_text
 from regflow.llm.token_files import read_token_files, read_tokenizer, write_token_files
 from regflow.llm.toxicity import score_toxicity
@@ -101,3 +102,11 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("kept").isNull(), 0).otherwise(F.size("spans")).cast("long").alias("n_spans"),
         F.coalesce(F.sha2("kept", 256), "text_sha256").alias("kept_sha256"),
     )
+
+
+def earlier_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words each document loses when every passage of 20 words that was written before is
+    removed, and a digest of what is left."""
+    return remove_repeated_windows(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_words", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
+    )
