@@ -62,6 +62,17 @@ def window_hashes(words: np.ndarray, window: int = WINDOW) -> np.ndarray:
         width *= 2
 
 
+def _steps(starts: np.ndarray) -> bytes:
+    """Starts as the steps between them, all lowest bytes first: the others are nearly always zero,
+    and Spark compresses them away."""
+    return np.diff(starts, prepend=np.int32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _starts(steps: bytes) -> np.ndarray:
+    each = np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(4, -1).T)
+    return np.cumsum(each.view(np.int32).reshape(-1), dtype=np.int32)
+
+
 class Windows:
     """Windows of several documents: for each its hash, its start and its document, as an index into
     ``docs``, rows of (place, code)."""
@@ -93,7 +104,7 @@ class Windows:
         for part in np.split(order, np.flatnonzero(np.diff(share[order])) + 1):
             mine = self.at(part)
             docs, counts = mine.grouped()
-            yield int(share[part[0]]), docs.tobytes(), counts.astype(np.int32).tobytes(), mine.start.tobytes(), b"", mine.hash.tobytes()
+            yield int(share[part[0]]), docs.tobytes(), counts.astype(np.int32).tobytes(), _steps(mine.start), b"", mine.hash.tobytes()
 
 
 def _runs(start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +163,7 @@ def _opened(packets: list[dict]) -> Windows:
     docs = np.concatenate([np.frombuffer(p["docs"], np.int64).reshape(-1, 2) for p in packets])
     docs, rank = np.unique(docs, axis=0, return_inverse=True)
     doc = np.repeat(rank.reshape(-1), np.concatenate([np.frombuffer(p["counts"], np.int32) for p in packets]))
-    start = np.concatenate([np.frombuffer(p["starts"], np.int32) for p in packets])
+    start = np.concatenate([_starts(p["starts"]) for p in packets])
     hashes = np.concatenate([np.frombuffer(p["hashes"], np.uint64) for p in packets])
     _, order = np.unique(doc << 32 | start, return_index=True)
     return Windows(docs, doc[order], start[order], hashes[order])
