@@ -76,7 +76,9 @@ def _nodes(beginnings: DataFrame) -> DataFrame:
     children = nodes.filter("parent IS NOT NULL").groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("n_children"))
     with_children = nodes.join(children, "node", "left").withColumn("n_children", F.coalesce("n_children", F.lit(0)))
     own_leaves = (F.col("n_children") == 0).cast("long")
-    return with_children.withColumns({"own_n_leaves": own_leaves, "own_saved_tokens": (F.col("n_convs") - 1) * F.col("size")})
+    with_own = with_children.withColumns({"own_n_leaves": own_leaves, "own_saved_tokens": (F.col("n_convs") - 1) * F.col("size")})
+    # A part is named for its top; at first all nodes are below the root.
+    return with_own.withColumns({"part": F.lit("root"), **{t: F.lit(0).cast("long") for t in TOTALS}})
 
 
 def _split(parts: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -152,8 +154,7 @@ def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _roll_up(nodes: DataFrame, lookup: DataFrame, part_weight: int) -> DataFrame:
     """(node, totals...) over each node's subtree."""
     names = ["part", "node", "parent", "conv_id", "depth", "weight", *(f"own_{t}" for t in TOTALS), *TOTALS]
-    # There is one root, so its subtree is all nodes; ``part`` names the top of a part.
-    parts = nodes.withColumns({"part": F.lit("root"), **{t: F.lit(0).cast("long") for t in TOTALS}}).select(*names)
+    parts = nodes.select(*names)
     done, small = [], []
     while True:
         heavy = parts.groupBy("part").agg(F.max("weight").alias("whole")).filter(F.col("whole") > part_weight).select("part")
@@ -229,6 +230,6 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None,
     digests = pieces.repartition("node").sortWithinPartitions("node", "first").mapInArrow(_digests, "node string, ends_sha256 string")
 
     above = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    joined = nodes.join(totals, "node").join(digests, "node", "left").join(above, "parent", "left")
+    joined = nodes.drop(*TOTALS).join(totals, "node").join(digests, "node", "left").join(above, "parent", "left")
     nobody = hashlib.sha256(b"").hexdigest()
     return joined.select("conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", *TOTALS, F.coalesce("ends_sha256", F.lit(nobody)).alias("ends_sha256"))

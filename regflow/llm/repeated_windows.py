@@ -4,10 +4,12 @@ hash, and windows that also start earlier merge into maximal intervals to remove
 1. Words become 64-bit numbers, and each window a Rabin-Karp polynomial of its words.
 2. A task looks at a block of documents. A window that occurs again within the block is decided there,
    so however common a window is, a block passes on one occurrence.
-3. The others are dealt by their hash to shares that fit in memory. Each share sorts its windows, and
-   all but the earliest of equals are decided. Windows travel in packets, one for each block and share:
-   a row for each would take several times their size. Where there are more shares than a block can
-   fill packets for, packets are dealt again, ``FAN_OUT`` ways at a time.
+3. The others are dealt to shares that fit in memory. Each share sorts its windows, and all but the
+   earliest of equals are decided. The share follows from the least hash among the short groups of words
+   in the window, which neighbouring windows mostly have in common: so they stay together, and what is
+   decided of them is one row. Windows travel in packets, as a row for each would take several times
+   their size. Where there are more shares than a block can fill packets for, packets are dealt
+   again, ``FAN_OUT`` ways at a time.
 4. What was decided for a document merges into intervals of words.
 
 Earlier means a smaller key, or an earlier start in the same document. Documents without a key come
@@ -30,15 +32,16 @@ from regflow.llm.common import Remembered, batches_of, mix, utf8_values, word_co
 
 WINDOW = 20
 BASE = 0x9E3779B97F4A7C15
+GROUP = 4
 # Windows that a task sorts at once, and bytes of text whose windows make one share.
 BLOCK_WINDOWS = 2_000_000
 SHARE_BYTES = 12_000_000
 FAN_OUT = 1000
 
-PACKET = pa.schema([("share", pa.int64()), ("docs", pa.binary()), ("counts", pa.binary()), ("starts", pa.binary()), ("more", pa.binary()), ("hashes", pa.binary())])
-PACKET_DDL = "share long, docs binary, counts binary, starts binary, more binary, hashes binary"
-DECIDED_DDL = "place long, code long, starts binary, more binary"
-DECIDED = pa.schema([("place", pa.int64()), ("code", pa.int64()), ("starts", pa.binary()), ("more", pa.binary())])
+PACKET_DDL = "share long, known boolean, docs binary, counts binary, starts binary, routes binary, hashes binary"
+PACKET = pa.schema([("share", pa.int64()), ("known", pa.bool_()), *((name, pa.binary()) for name in ("docs", "counts", "starts", "routes", "hashes"))])
+DECIDED_DDL = "place long, code long, start int, end int"
+DECIDED = pa.schema([("place", pa.int64()), ("code", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 
 
 def window_hashes(words: np.ndarray, window: int = WINDOW) -> np.ndarray:
@@ -62,90 +65,110 @@ def window_hashes(words: np.ndarray, window: int = WINDOW) -> np.ndarray:
         width *= 2
 
 
-def _steps(starts: np.ndarray) -> bytes:
-    """Starts as the steps between them, all lowest bytes first: the others are nearly always zero,
-    and Spark compresses them away."""
-    return np.diff(starts, prepend=np.int32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+def window_routes(words: np.ndarray, window: int = WINDOW) -> np.ndarray:
+    """A number for each window that follows from its words, and is mostly that of its neighbours."""
+    groups = window_hashes(words, min(GROUP, window))
+    wanted = window - min(GROUP, window) + 1
+    least, width = groups, 1
+    while width * 2 <= wanted:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    count = len(words) - window + 1
+    return (mix(np.minimum(least[:count], least[wanted - width :][:count])) >> np.uint64(32)).astype(np.uint32)
+
+
+def _steps(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as the steps between them, all lowest bytes first: neighbours are nearly always
+    alike, so Spark compresses most bytes away."""
+    return np.diff(numbers.view(np.int32), prepend=np.int32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _starts(steps: bytes) -> np.ndarray:
+def _numbers(steps: bytes) -> np.ndarray:
     each = np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(4, -1).T)
     return np.cumsum(each.view(np.int32).reshape(-1), dtype=np.int32)
 
 
 class Windows:
-    """Windows of several documents: for each its hash, its start and its document, as an index into
-    ``docs``, rows of (place, code)."""
+    """Windows of several documents, in the order of documents and starts: for each its document, as an
+    index into ``docs`` (rows of place and code), its start, route and hash."""
 
-    def __init__(self, docs: np.ndarray, doc: np.ndarray, start: np.ndarray, hash_: np.ndarray):
-        self.docs, self.doc, self.start, self.hash = docs, doc, start, hash_
+    def __init__(self, docs: np.ndarray, doc: np.ndarray, start: np.ndarray, route: np.ndarray, hashes: np.ndarray):
+        self.docs, self.doc, self.start, self.route, self.hashes = docs, doc, start, route, hashes
 
     def at(self, index: np.ndarray) -> Windows:
-        return Windows(self.docs, self.doc[index], self.start[index], self.hash[index])
+        return Windows(self.docs, self.doc[index], self.start[index], self.route[index], self.hashes[index])
 
     def earliest(self) -> np.ndarray:
-        """Whether no equal window lies before each one. ``docs`` and starts must ascend."""
-        order = np.argsort(self.hash, kind="stable")
-        ordered = self.hash[order]
-        opens = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+        """Whether no equal window lies before each one."""
+        order = np.argsort(self.hashes, kind="stable")
+        ordered = self.hashes[order]
         result = np.empty(len(order), bool)
-        result[order] = opens
+        result[order] = np.concatenate([[True], ordered[1:] != ordered[:-1]])
         return result
 
-    def grouped(self) -> tuple[np.ndarray, np.ndarray]:
-        """The documents in use, and the number of windows of each."""
-        opens = np.flatnonzero(np.concatenate([[True], self.doc[1:] != self.doc[:-1]]))
-        return self.docs[self.doc[opens]], np.diff(np.append(opens, len(self.doc)))
-
-    def packets(self, shares: int) -> Iterator[tuple]:
-        """The windows dealt by hash, a packet for each share that gets any."""
-        share = ((self.hash >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
+    def packets(self, shares: int, known: bool = False) -> Iterator[tuple]:
+        """The windows dealt by route, a packet for each share that gets any. Of windows that are known to
+        have occurred before, the hashes stay behind."""
+        share = (self.route.astype(np.uint64) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
         order = np.argsort(share, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(share[order])) + 1):
             mine = self.at(part)
-            docs, counts = mine.grouped()
-            yield int(share[part[0]]), docs.tobytes(), counts.astype(np.int32).tobytes(), _steps(mine.start), b"", mine.hash.tobytes()
-
+            opens = np.flatnonzero(np.concatenate([[True], mine.doc[1:] != mine.doc[:-1]]))
+            counts = np.diff(np.append(opens, len(part))).astype(np.int32)
+            yield int(share[part[0]]), known, self.docs[mine.doc[opens]].tobytes(), counts.tobytes(), _steps(mine.start), _steps(mine.route), b"" if known else mine.hashes.tobytes()
 
-def _runs(start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending starts as the first of each run of consecutive ones, and how many more follow."""
-    opens = np.flatnonzero(np.concatenate([[True], np.diff(start) != 1]))
-    return start[opens], np.diff(np.append(opens, len(start))).astype(np.int32) - 1
+    def runs(self, window: int) -> Iterator[tuple]:
+        """(place, code, start, end) of the words that consecutive windows cover."""
+        opens = np.flatnonzero(np.concatenate([[True], (np.diff(self.start) != 1) | (np.diff(self.doc) != 0)]))
+        last = np.append(opens[1:], len(self.start)) - 1
+        place, code = self.docs[self.doc[opens]].T.tolist()
+        yield from zip(place, code, self.start[opens].tolist(), (self.start[last] + window).tolist())
 
 
-def _decided(windows: Windows) -> Iterator[tuple]:
-    """(place, code, starts, more) for each document."""
-    docs, counts = windows.grouped()
-    for (place, code), start in zip(docs.tolist(), np.split(windows.start, np.cumsum(counts)[:-1])):
-        first, more = _runs(start)
-        yield place, code, first.tobytes(), more.tobytes()
+def _opened(packets: list[dict]) -> Windows:
+    """The windows of several packets. Equal rows of several blocks bring the same window more than once;
+    it is kept once."""
+    docs = np.concatenate([np.frombuffer(p["docs"], np.int64).reshape(-1, 2) for p in packets])
+    docs, rank = np.unique(docs, axis=0, return_inverse=True)
+    doc = np.repeat(rank.reshape(-1), np.concatenate([np.frombuffer(p["counts"], np.int32) for p in packets]))
+    start = np.concatenate([_numbers(p["starts"]) for p in packets])
+    route = np.concatenate([_numbers(p["routes"]) for p in packets]).view(np.uint32)
+    hashes = np.concatenate([np.frombuffer(p["hashes"], np.uint64) for p in packets])
+    if not len(hashes):
+        hashes = np.zeros(len(start), np.uint64)
+    _, order = np.unique(doc << 32 | start, return_index=True)
+    return Windows(docs, doc, start, route, hashes).at(order)
 
 
 def _deal_blocks(shares: int, window: int, block: int) -> Callable:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Remembered(word_code)
+        codes = Remembered(word_code)
 
         def sent(held: dict[tuple[int, int], np.ndarray]) -> Iterator[tuple]:
             docs = np.array(sorted(held), np.int64).reshape(-1, 2)
-            hashes = [held[place, code] for place, code in docs.tolist()]
-            sizes = [len(h) for h in hashes]
-            whole = Windows(docs, np.repeat(np.arange(len(docs)), sizes), np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]), np.concatenate(hashes))
+            words = [held[place, code] for place, code in docs.tolist()]
+            sizes = [len(w) - window + 1 for w in words]
+            whole = Windows(
+                docs,
+                np.repeat(np.arange(len(docs)), sizes),
+                np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]),
+                np.concatenate([window_routes(w, window) for w in words]),
+                np.concatenate([window_hashes(w, window) for w in words]),
+            )
             new = whole.earliest()
             yield from whole.at(new).packets(shares)
             if not new.all():
-                for place, code, first, more in _decided(whole.at(~new)):
-                    # What is decided passes through the share that the document's own hash names.
-                    yield code % shares, np.array([place, code]).tobytes(), b"", first, more, b""
+                yield from whole.at(~new).packets(shares, known=True)
 
         def rows() -> Iterator[tuple]:
             held: dict[tuple[int, int], np.ndarray] = {}
             size = 0
             for batch in batches:
                 for place, code, text in zip(batch.column("place").to_pylist(), batch.column("code").to_pylist(), utf8_values(batch.column("text"))):
-                    split = text.split()
-                    if len(split) >= window:
-                        held[place, code] = window_hashes(np.fromiter((words[w] for w in split), np.uint64, len(split)), window)
-                        size += len(split)
+                    words = text.split()
+                    if len(words) >= window:
+                        held[place, code] = np.fromiter((codes[w] for w in words), np.uint64, len(words))
+                        size += len(words)
                     if size >= block:
                         yield from sent(held)
                         held, size = {}, 0
@@ -157,92 +180,75 @@ def _deal_blocks(shares: int, window: int, block: int) -> Callable:
     return deal
 
 
-def _opened(packets: list[dict]) -> Windows:
-    """The windows of several packets, in the order of documents and starts. Equal rows of several
-    blocks bring the same window more than once; it is kept once."""
-    docs = np.concatenate([np.frombuffer(p["docs"], np.int64).reshape(-1, 2) for p in packets])
-    docs, rank = np.unique(docs, axis=0, return_inverse=True)
-    doc = np.repeat(rank.reshape(-1), np.concatenate([np.frombuffer(p["counts"], np.int32) for p in packets]))
-    start = np.concatenate([_starts(p["starts"]) for p in packets])
-    hashes = np.concatenate([np.frombuffer(p["hashes"], np.uint64) for p in packets])
-    _, order = np.unique(doc << 32 | start, return_index=True)
-    return Windows(docs, doc[order], start[order], hashes[order])
-
-
-def _place(packet: dict) -> list[int]:
-    """(place, code) of a packet with the decided windows of one document."""
-    return np.frombuffer(packet["docs"], np.int64).tolist()
-
-
 def _deal_again(shares: int, block: int) -> Callable:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
-            held, size = [], 0
+            held: dict[bool, list[dict]] = {False: [], True: []}
+            size = {False: 0, True: 0}
             for batch in batches:
                 for packet in batch.to_pylist():
-                    if not packet["hashes"]:
-                        yield _place(packet)[1] % shares, *list(packet.values())[1:]
-                        continue
-                    held.append(packet)
-                    size += len(packet["hashes"]) // 8
-                    if size >= block:
-                        yield from _opened(held).packets(shares)
-                        held, size = [], 0
-            if held:
-                yield from _opened(held).packets(shares)
+                    known = packet["known"]
+                    held[known].append(packet)
+                    size[known] += len(packet["starts"]) // 4
+                    if size[known] >= block:
+                        yield from _opened(held[known]).packets(shares, known)
+                        held[known], size[known] = [], 0
+            for known, packets in held.items():
+                if packets:
+                    yield from _opened(packets).packets(shares, known)
 
         yield from batches_of(rows(), PACKET, 200)
 
     return deal
 
 
-def _judge(share: pa.Table) -> pa.Table:
-    """All but the earliest of equal windows in one share, and what was decided before."""
-    rows, packets = [], []
-    for packet in share.to_pylist():
-        if packet["hashes"]:
-            packets.append(packet)
-        else:
-            rows.append((*_place(packet), packet["starts"], packet["more"]))
-    if packets:
-        windows = _opened(packets)
-        old = ~windows.earliest()
-        if old.any():
-            rows.extend(_decided(windows.at(old)))
-    return pa.Table.from_batches(batches_of(iter(rows), DECIDED, 20_000), DECIDED)
-
-
-def intervals(found: list[dict], window: int) -> list[tuple[int, int]]:
-    """The maximal intervals of words that decided windows cover."""
-    if not found:
-        return []
-    first = np.concatenate([np.frombuffer(f["starts"], np.int32) for f in found])
-    end = first + np.concatenate([np.frombuffer(f["more"], np.int32) for f in found]) + window
-    order = np.argsort(first, kind="stable")
-    first, reach = first[order], np.maximum.accumulate(end[order])
-    opens = np.flatnonzero(np.concatenate([[True], first[1:] > reach[:-1]]))
-    return list(zip(first[opens].tolist(), reach[np.append(opens[1:], len(first)) - 1].tolist()))
-
-
-def _cut(window: int) -> Callable:
-    schema = pa.schema([("key", pa.int64()), ("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("kept", pa.binary())])
+def _judge(window: int) -> Callable:
+    """All but the earliest of equal windows in one share, and those that were known to be."""
+
+    def judge(share: pa.Table) -> pa.Table:
+        packets = share.to_pylist()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
-            for batch in batches:
-                for key, text, found in zip(batch.column("key").to_pylist(), utf8_values(batch.column("text")), batch.column("found").to_pylist()):
-                    words = text.split()
-                    spans = intervals(found or [], window)
-                    kept, at = [], 0
-                    for start, end in spans:
-                        kept += words[at:start]
-                        at = end
-                    kept += words[at:]
-                    yield key, len(words), [{"start": a, "end": b} for a, b in spans], b" ".join(kept)
+            for known in (False, True):
+                mine = [p for p in packets if p["known"] == known]
+                if mine:
+                    windows = _opened(mine)
+                    old = windows if known else windows.at(~windows.earliest())
+                    if len(old.start):
+                        yield from old.runs(window)
+
+        return pa.Table.from_batches(batches_of(rows(), DECIDED, 20_000), DECIDED)
+
+    return judge
+
+
+def intervals(found: list[dict]) -> list[tuple[int, int]]:
+    """Maximal intervals of words from the stretches ``found``."""
+    result: list[tuple[int, int]] = []
+    for start, end in sorted((f["start"], f["end"]) for f in found):
+        if result and start <= result[-1][1]:
+            result[-1] = result[-1][0], max(end, result[-1][1])
+        else:
+            result.append((start, end))
+    return result
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("key", pa.int64()), ("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("kept", pa.binary())])
 
-        yield from batches_of(rows(), schema, 500)
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            for key, text, found in zip(batch.column("key").to_pylist(), utf8_values(batch.column("text")), batch.column("found").to_pylist()):
+                words = text.split()
+                spans = intervals(found or [])
+                kept, at = [], 0
+                for start, end in spans:
+                    kept += words[at:start]
+                    at = end
+                kept += words[at:]
+                yield key, len(words), [{"start": a, "end": b} for a, b in spans], b" ".join(kept)
 
-    return cut
+    yield from batches_of(rows(), schema, 500)
 
 
 def remove_repeated_windows(
@@ -261,8 +267,8 @@ def remove_repeated_windows(
         packets = packets.repartition(dealt, "share")
         dealt = min(shares, dealt * fan_out)
         packets = packets.mapInArrow(_deal_again(dealt, block), PACKET_DDL)
-    decided = packets.groupBy("share").applyInArrow(_judge, DECIDED_DDL)
-    found = decided.groupBy("place", "code").agg(F.collect_list(F.struct("starts", "more")).alias("found"))
+    decided = packets.groupBy("share").applyInArrow(_judge(window), DECIDED_DDL)
+    found = decided.groupBy("place", "code").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     cut = read.join(found, ["place", "code"], "left").select("key", "text", "found")
-    result = cut.mapInArrow(_cut(window), "key long, n_words long, spans array<struct<start:int,end:int>>, kept binary")
+    result = cut.mapInArrow(_cut, "key long, n_words long, spans array<struct<start:int,end:int>>, kept binary")
     return result.withColumnRenamed("key", key)

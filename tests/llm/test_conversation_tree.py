@@ -49,12 +49,15 @@ def rows() -> list[tuple]:
     return made + [(200, None, "b", None, "n", 1), (200, None, "a", "x" * 5000, "n", 1), (201, 1, "a", "y", "n", 1), (201, 1, "a", "y", "n", 1), (None, 1, "a", "y", "n", 1)]
 
 
+ROWS = rows()
+
+
 @pytest.mark.parametrize("part_weight", [10, 10**6])
 def test_same_as_brute_force(spark, part_weight):
-    table = spark.createDataFrame(rows(), SCHEMA).repartition(3)
+    table = spark.createDataFrame(ROWS, SCHEMA).repartition(3)
     turnless = spark.createDataFrame([(300,), (5,), (None,)], "conv_id long")
     got = conversation_tree(numbered_turns(table), turnless, part_weight=part_weight).collect()
-    assert sorted(map(tuple, got)) == brute_force(rows(), [300, 5])
+    assert sorted(map(tuple, got)) == brute_force(ROWS, [300, 5])
 
 
 def test_no_conversations(spark):
