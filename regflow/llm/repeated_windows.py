@@ -34,8 +34,8 @@ WINDOW = 20
 BASE = 0x9E3779B97F4A7C15
 GROUP = 4
 # Windows that a task sorts at once, and bytes of text whose windows make one share.
-BLOCK_WINDOWS = 2_000_000
-SHARE_BYTES = 12_000_000
+BLOCK_WINDOWS = 1_000_000
+SHARE_BYTES = 5_000_000
 FAN_OUT = 1000
 
 PACKET_DDL = "share long, known boolean, docs binary, counts binary, starts binary, routes binary, hashes binary"
@@ -106,16 +106,16 @@ class Windows:
         result[order] = np.concatenate([[True], ordered[1:] != ordered[:-1]])
         return result
 
-    def packets(self, shares: int, known: bool = False) -> Iterator[tuple]:
-        """The windows dealt by route, a packet for each share that gets any. Of windows that are known to
-        have occurred before, the hashes stay behind."""
+    def packets(self, shares: int, again: bool, known: bool = False) -> Iterator[tuple]:
+        """The windows dealt by route, a packet for each share that gets any. Routes are sent on if there
+        are shares to deal ``again``, and hashes unless the windows are known to have occurred before."""
         share = (self.route.astype(np.uint64) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
         order = np.argsort(share, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(share[order])) + 1):
             mine = self.at(part)
             opens = np.flatnonzero(np.concatenate([[True], mine.doc[1:] != mine.doc[:-1]]))
             counts = np.diff(np.append(opens, len(part))).astype(np.int32)
-            yield int(share[part[0]]), known, self.docs[mine.doc[opens]].tobytes(), counts.tobytes(), _steps(mine.start), _steps(mine.route), b"" if known else mine.hashes.tobytes()
+            yield int(share[part[0]]), known, self.docs[mine.doc[opens]].tobytes(), counts.tobytes(), _steps(mine.start), _steps(mine.route) if again else b"", b"" if known else mine.hashes.tobytes()
 
     def runs(self, window: int) -> Iterator[tuple]:
         """(place, code, start, end) of the words that consecutive windows cover."""
@@ -134,13 +134,12 @@ def _opened(packets: list[dict]) -> Windows:
     start = np.concatenate([_numbers(p["starts"]) for p in packets])
     route = np.concatenate([_numbers(p["routes"]) for p in packets]).view(np.uint32)
     hashes = np.concatenate([np.frombuffer(p["hashes"], np.uint64) for p in packets])
-    if not len(hashes):
-        hashes = np.zeros(len(start), np.uint64)
     _, order = np.unique(doc << 32 | start, return_index=True)
-    return Windows(docs, doc, start, route, hashes).at(order)
+    # What the packets leave out isn't asked for.
+    return Windows(docs, doc[order], start[order], *(column[order] if len(column) else np.zeros(len(order), column.dtype) for column in (route, hashes)))
 
 
-def _deal_blocks(shares: int, window: int, block: int) -> Callable:
+def _deal_blocks(shares: int, again: bool, window: int, block: int) -> Callable:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Remembered(word_code)
 
@@ -156,9 +155,9 @@ def _deal_blocks(shares: int, window: int, block: int) -> Callable:
                 np.concatenate([window_hashes(w, window) for w in words]),
             )
             new = whole.earliest()
-            yield from whole.at(new).packets(shares)
+            yield from whole.at(new).packets(shares, again)
             if not new.all():
-                yield from whole.at(~new).packets(shares, known=True)
+                yield from whole.at(~new).packets(shares, again, known=True)
 
         def rows() -> Iterator[tuple]:
             held: dict[tuple[int, int], np.ndarray] = {}
@@ -180,7 +179,7 @@ def _deal_blocks(shares: int, window: int, block: int) -> Callable:
     return deal
 
 
-def _deal_again(shares: int, block: int) -> Callable:
+def _deal_again(shares: int, again: bool, block: int) -> Callable:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             held: dict[bool, list[dict]] = {False: [], True: []}
@@ -191,11 +190,11 @@ def _deal_again(shares: int, block: int) -> Callable:
                     held[known].append(packet)
                     size[known] += len(packet["starts"]) // 4
                     if size[known] >= block:
-                        yield from _opened(held[known]).packets(shares, known)
+                        yield from _opened(held[known]).packets(shares, again, known)
                         held[known], size[known] = [], 0
             for known, packets in held.items():
                 if packets:
-                    yield from _opened(packets).packets(shares, known)
+                    yield from _opened(packets).packets(shares, again, known)
 
         yield from batches_of(rows(), PACKET, 200)
 
@@ -262,11 +261,11 @@ def remove_repeated_windows(
     size = read.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     shares = 1 + size // share_bytes
     dealt = min(shares, fan_out)
-    packets = read.select("place", "code", "text").mapInArrow(_deal_blocks(dealt, window, block), PACKET_DDL)
+    packets = read.select("place", "code", "text").mapInArrow(_deal_blocks(dealt, dealt < shares, window, block), PACKET_DDL)
     while dealt < shares:
         packets = packets.repartition(dealt, "share")
         dealt = min(shares, dealt * fan_out)
-        packets = packets.mapInArrow(_deal_again(dealt, block), PACKET_DDL)
+        packets = packets.mapInArrow(_deal_again(dealt, dealt < shares, block), PACKET_DDL)
     decided = packets.groupBy("share").applyInArrow(_judge(window), DECIDED_DDL)
     found = decided.groupBy("place", "code").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     cut = read.join(found, ["place", "code"], "left").select("key", "text", "found")
