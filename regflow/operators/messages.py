@@ -34,21 +34,34 @@ def trimmed_body(c="body") -> Column:
 
 def rtw_members(c="body") -> Column:
     """``RTW`` as map<string,string>; null unless the text is a JSON object whose RTW is one."""
-    return F.from_json(trimmed_body(c), _ROOT_AS_MAP)["RTW"]
+    return F.from_json(compact_json(trimmed_body(c)), _ROOT_AS_MAP)["RTW"]
 
 
 def compact_json(text) -> Column:
-    """Text holding a JSON value rewritten compactly (no spaces, member order kept, non-ASCII
-    unescaped); null when the text is not JSON."""
-    wrapped = F.concat(F.lit('{"v":'), col_of(text), F.lit("}"))
-    return F.from_json(wrapped, "v string")["v"]
+    """Text holding one JSON value and nothing else, rewritten compactly (no spaces, member order kept,
+    non-ASCII unescaped); null for any other text.
+
+    Spark's reader stops after the first value. So the text is read as a member of an object and as an
+    item of a list: what follows the value can close one of them, but not both."""
+    t = col_of(text)
+    strict = {"allowSingleQuotes": "false"}
+    member = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), "map<string,string>", strict)
+    items = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>", strict)
+    return F.when((F.size(member) == 1) & (F.size(items) == 1), member["v"])
+
+
+def object_members(text) -> Column:
+    """The members of a JSON object as map<string,string>, the last of those with the same name; null for
+    any other text."""
+    members = F.from_json(compact_json(text), "map<string,string>")
+    names = F.map_keys(members)
+    last = F.filter(F.map_entries(members), lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m["key"]))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), F.map_from_entries(last)).otherwise(members)
 
 
 def payload_object_text(payload) -> Column:
     """The payload as the compact text of a JSON object, or null when it is not one."""
-    p = col_of(payload)
-    is_object = F.from_json(p, "map<string,string>").isNotNull()
-    return F.when(is_object, compact_json(p))
+    return F.when(trim_control(payload).startswith("{"), compact_json(payload))
 
 
 def with_envelope(df: DataFrame, body: str = "body") -> DataFrame:
@@ -80,8 +93,7 @@ def payload_key_values(envelopes: DataFrame, payload: str = "payload") -> DataFr
     Values are text: strings as they are, numbers and booleans in JSON form, objects and arrays as
     compact JSON, JSON null as null. A payload that is not a JSON object gives no rows.
     """
-    members = F.from_json(F.col(payload), "map<string,string>")
-    exploded = envelopes.select("*", F.explode(members).alias("key", "value"))
+    exploded = envelopes.select("*", F.explode(object_members(payload)).alias("key", "value"))
     return exploded.filter(F.trim(F.col("key")) != F.lit(""))
 
 
@@ -212,6 +224,7 @@ __all__ = [
     "json_form_fields",
     "json_to_xml",
     "key_value_line",
+    "object_members",
     "payload_key_values",
     "payload_object_text",
     "read_xml_envelopes",

@@ -144,9 +144,11 @@ def pivot_coded(decoded_long: DataFrame, asset_field: DataFrame, keys: Sequence[
         F.transform(combo, lambda t: F.concat(t, F.lit("_tekst"))),
         F.transform(combo, lambda t: F.coalesce(F.col("_found")[t]["_t"], F.lit(""))),
     )
+    # A tag may be called like another one's text; the field's own value wins.
+    only_texts = F.map_filter(text_map, lambda name, _: ~F.array_contains(tags, name))
     return joined.select(
         *[F.coalesce(F.col(k), F.lit("")).alias(k) for k in keys],
-        F.map_concat(value_map, text_map).alias("fields"),
+        F.map_concat(value_map, only_texts).alias("fields"),
         *(kcols if keep_keys else []),
     )
 

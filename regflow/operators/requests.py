@@ -8,13 +8,14 @@ a DataFrame transformation over the request table.
 How a table of requests is answered without pairing every request with every row:
 
 1. Each used filter becomes an *atom* ``(doc_id, filter_id, field, type, values)``.
-2. Each dataset row is unpivoted into *cells* ``(row, field, value)`` for the fields atoms use.
+2. Each dataset row is unpivoted into *cells* ``(row, field, value)`` for the fields atoms use
+   (:func:`fields_in_use`), so other columns aren't read.
 3. Atoms meet cells through equi-joins on a key both sides can compute:
    * ``equal`` / ``=`` / ``in``: the normalised value itself;
-   * ``like``: an n-gram (up to three characters) of the longest literal part of the pattern,
-     against the n-grams of the cell text; the full pattern is then checked on the candidates;
-   * ``between``: order-preserving buckets; an atom is expanded to the buckets its range
-     covers, and the exact range is then checked on the candidates.
+   * ``like``: of the pieces (up to three characters) of the pattern's longest literal part, the one
+     that the fewest values hold; the full pattern is then checked on the candidates;
+   * ``between``: buckets cut at quantiles of the field's values; an atom is expanded to the buckets its
+     range covers, and the exact range is then checked on the candidates.
    A pattern made only of wildcards joins on the field alone; it matches nearly every row, so
    that work is the size of its answer.
 4. The filters that a row matched are gathered per request, and the request's template is worked
@@ -25,7 +26,6 @@ How a table of requests is answered without pairing every request with every row
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -36,6 +36,8 @@ from pyspark.sql import types as T
 from regflow.functions.text import export_text, like_contains_pattern, text_key
 import regflow.functions.template as template_module
 from regflow.operators.filters import FILTER_TYPES, value_as_text
+from regflow.operators.messages import payload_object_text
+from regflow.session import cut_lineage
 
 REQUEST_SCHEMA = (
     "request_name string, topic string, "
@@ -48,6 +50,9 @@ DATASETS = ("buildings", "properties", "people", "installations", "building_attr
 # Salt buckets for requests that take every row of a dataset (see answer_rows).
 TAKE_ALL_SALTS = 64
 
+# Ranges that the values of a field are dealt to for ``between``.
+BUCKETS = 64
+
 
 # ---- reading requests ----------------------------------------------------------------------
 
@@ -58,7 +63,7 @@ def with_request(envelopes: DataFrame) -> DataFrame:
     ``parse_ok`` is true when the envelope is JSON with RTW and its PAYLOAD is an object or a
     string holding one. The dataset is ``request_name``, else ``topic``.
     """
-    payload_is_object = F.from_json(F.col("payload"), "map<string,string>").isNotNull()
+    payload_is_object = payload_object_text("payload").isNotNull()
     ok = F.col("_rtw").isNotNull() & F.coalesce(payload_is_object, F.lit(False))
     req = F.when(ok, F.from_json(F.col("payload"), REQUEST_SCHEMA))
     out = envelopes.withColumn("parse_ok", ok).withColumn("_req", req)
@@ -123,9 +128,14 @@ def template_holds(steps: Column, matched: Column) -> Column:
 # ---- dataset field catalogue ---------------------------------------------------------------
 
 
+INTEGERS = ("int", "bigint")
+
+
 def type_class(dtype: T.DataType) -> str:
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        return "integer"
+    if isinstance(dtype, (T.IntegerType, T.ShortType, T.ByteType)):
+        return "int"
+    if isinstance(dtype, T.LongType):
+        return "bigint"
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
         return "number"
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
@@ -141,9 +151,9 @@ def fields_of(spark: SparkSession, dataset: str, schema: T.StructType) -> DataFr
 
 def converts(value: Column, col_type: Column) -> Column:
     """Whether a filter value converts to a column type class."""
-    as_long = value.try_cast("bigint")
     return (
-        F.when(col_type == "integer", as_long.isNotNull())
+        F.when(col_type == "int", value.try_cast("int").isNotNull())
+        .when(col_type == "bigint", value.try_cast("bigint").isNotNull())
         .when(col_type == "number", value.try_cast("double").isNotNull())
         .when(col_type == "timestamp", value.try_cast("timestamp_ntz").isNotNull())
         .otherwise(F.lit(True))
@@ -200,7 +210,6 @@ def validate(requests: DataFrame, fields: DataFrame) -> DataFrame:
         .when(F.col("_t.error").isNotNull(), F.concat(F.lit("bad template: "), F.col("_t.error")))
         .when(has_filters & (F.size("_t.steps") == 0), F.lit("filters given but the template is empty"))
         .when(F.col("_n_ids") != F.col("_n_distinct"), F.lit("a filter id repeats"))
-        .when(has_filters & (F.col("_n_ids") < F.col("n_filters")), F.lit("a filter has no numeric id"))
         .when(F.size(missing) > 0, F.concat(F.lit("template names ids without a filter: "), F.array_join(missing.cast("array<string>"), ",")))
         .when(F.col("_first_err").isNotNull(), F.concat(F.lit("filter "), F.col("_first_err.filter_pos").cast("string"), F.lit(": "), F.col("_first_err._ferr")))
     )
@@ -232,7 +241,7 @@ def flat_cells(rows: DataFrame, columns: list[str]) -> DataFrame:
     entries = []
     for c in columns:
         cls = type_class(schema[c])
-        n = rows[c].cast("double") if cls in ("integer", "number") else F.lit(None).cast("double")
+        n = rows[c].cast("double") if cls in (*INTEGERS, "number") else F.lit(None).cast("double")
         t = rows[c].cast("timestamp_ntz") if cls == "timestamp" else F.lit(None).cast("timestamp_ntz")
         entries.append(F.struct(F.lit(c).alias("field"), text_key(rows[c].cast("string")).alias("s"), n.alias("n"), t.alias("t")))
     return rows.select("result_table", "_row", F.explode(F.array(*entries)).alias("_c")).select(
@@ -252,21 +261,33 @@ def map_cells(rows: DataFrame, fields_map: Column) -> DataFrame:
     )
 
 
-def number_bucket(x: Column) -> Column:
-    """Order-preserving integer bucket of a number: eight buckets per decade, by sign. Infinity and
-    NaN share the largest number's bucket."""
-    mag = F.floor(F.log10(F.least(F.abs(x), F.lit(sys.float_info.max))) * F.lit(8)).cast("int") + F.lit(4001)
-    return F.when(x == 0, F.lit(0)).when(x > 0, mag).otherwise(-mag)
+def order_number(n: Column, t: Column, s: Column) -> Column:
+    """A number that never falls as a value rises: of a number itself, of a time its seconds, of text the
+    codes of its first two characters."""
+    seconds = F.unix_seconds(t.cast("timestamp")).cast("double")
+    text = F.when(F.length(s) == 0, F.lit(0)).otherwise(F.ascii(s).cast("bigint") * 2**21 + F.when(F.length(s) > 1, F.ascii(F.substring(s, 2, 1))).otherwise(0))
+    return F.coalesce(n, seconds, text.cast("double"))
+
+
+def bucket_cuts(cells: DataFrame, fields: DataFrame) -> DataFrame:
+    """For each of ``fields`` (``_uf``) in each table: about ``BUCKETS`` numbers that part its distinct values
+    evenly (see :func:`order_number`)."""
+    shares = [i / BUCKETS for i in range(1, BUCKETS)]
+    wanted = cells.join(fields, cells["field"] == fields["_uf"], "left_semi")
+    return wanted.groupBy("result_table", "field").agg(F.array_distinct(F.percentile_approx(order_number(F.col("n"), F.col("t"), F.col("s")), shares, 10_000)).alias("_cuts"))
 
 
-def time_bucket(x: Column) -> Column:
-    """Order-preserving bucket of a timestamp: its calendar month."""
-    return F.year(x) * F.lit(12) + F.month(x) - F.lit(1)
+def bucket_of(number: Column, cuts: Column) -> Column:
+    """How many cuts a number lies beyond."""
+    return F.size(F.filter(cuts, lambda c: c < number))
 
 
-def text_bucket(x: Column) -> Column:
-    """Order-preserving bucket of text: its first character (0 when empty)."""
-    return F.when(F.length(x) == 0, F.lit(0)).otherwise(F.ascii(x))
+def fields_in_use(valid: DataFrame, fields: DataFrame) -> dict[str, set[str]]:
+    """The columns of each dataset that the filters of ``valid`` requests name, at most all there are."""
+    used: dict[str, set[str]] = {}
+    for row in atoms_of(valid, fields).select("dataset", "field").distinct().collect():
+        used.setdefault(row["dataset"], set()).add(row["field"])
+    return used
 
 
 def atoms_of(valid: DataFrame, fields: DataFrame) -> DataFrame:
@@ -280,14 +301,17 @@ def atoms_of(valid: DataFrame, fields: DataFrame) -> DataFrame:
 def _value_key(v: Column, col_type: Column) -> Column:
     """The equality key of a filter value in the column's type (matching the cell side)."""
     return (
-        F.when(col_type.isin("integer", "number"), v.try_cast("double").cast("string"))
+        F.when(col_type.isin(*INTEGERS), v.try_cast("bigint").cast("string"))
+        .when(col_type == "number", v.try_cast("double").cast("string"))
         .when(col_type == "timestamp", v.try_cast("timestamp_ntz").cast("string"))
         .otherwise(text_key(v))
     )
 
 
 def _cell_key(c: DataFrame) -> Column:
-    return F.coalesce(c["n"].cast("string"), c["t"].cast("string"), c["s"])
+    # Integers keep all of their digits; a double is never written without a point, or letters.
+    number = F.when(c["n"].isNotNull() & c["s"].rlike("^-?[0-9]+$"), c["s"]).otherwise(c["n"].cast("string"))
+    return F.coalesce(number, c["t"].cast("string"), c["s"])
 
 
 def _grams(text: Column, length: Column) -> Column:
@@ -296,6 +320,57 @@ def _grams(text: Column, length: Column) -> Column:
     return F.array_distinct(F.when(length == 1, by_length[1]).when(length == 2, by_length[2]).otherwise(by_length[3]))
 
 
+def _values_with_pieces(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """(_table, field, _piece, _id) of the values that hold a piece some pattern asks for."""
+    wanted = pieces.select(F.col("_af").alias("field"), "_piece").distinct()
+    lengths = pieces.select(F.col("_af").alias("field"), "_g").distinct()
+    held = texts.join(lengths, "field").select(F.col("result_table").alias("_table"), "field", "_id", F.explode(_grams(F.col("s"), F.col("_g"))).alias("_piece"))
+    return held.join(wanted, ["field", "_piece"], "left_semi")
+
+
+def rarest_pieces(pieces: DataFrame, met: DataFrame, by_table: bool) -> DataFrame:
+    """Each pattern with its piece that the fewest values of a table hold. A piece that no value holds
+    leaves the pattern without a candidate there."""
+    counts = met.groupBy("_table", "field", "_piece").agg(F.count(F.lit(1)).alias("_n"))
+    tables = counts.select("_table", F.col("field").alias("_af")).distinct()
+    asked = pieces.join(tables, "_af")
+    if by_table:
+        asked = asked.filter(F.col("_table") == F.col("dataset"))
+    counted = asked.withColumnRenamed("_af", "field").join(counts, ["_table", "field", "_piece"], "left")
+    best = F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), "_piece")).alias("_best")
+    return counted.groupBy("_table", "field", "doc_id", "filter_id", "_pattern").agg(best).select("_table", "field", "doc_id", "filter_id", "_pattern", F.col("_best._piece").alias("_piece"))
+
+
+def range_candidates(ranges: DataFrame, cells: DataFrame, by_table: bool) -> DataFrame:
+    """The values that share a bucket with each range, beside it."""
+    cuts = bucket_cuts(cells, ranges.select(F.col("_af").alias("_uf")).distinct())
+    for end in ("_lo", "_hi"):
+        value = F.col(end)
+        ranges = ranges.withColumns({
+            f"{end}_i": F.when(F.col("col_type").isin(*INTEGERS), value.try_cast("bigint")),
+            f"{end}_n": F.when(F.col("col_type").isin(*INTEGERS, "number"), value.try_cast("double")),
+            f"{end}_t": F.when(F.col("col_type") == "timestamp", value.try_cast("timestamp_ntz")),
+            f"{end}_s": text_key(value),
+        })
+    same_table = (cuts["result_table"] == ranges["dataset"]) if by_table else F.lit(True)
+    placed = ranges.join(cuts.withColumnRenamed("field", "_cf"), (F.col("_cf") == ranges["_af"]) & same_table).withColumnRenamed("result_table", "_table")
+    first, last = (bucket_of(order_number(F.col(f"{end}_n"), F.col(f"{end}_t"), F.col(f"{end}_s")), F.col("_cuts")) for end in ("_lo", "_hi"))
+    covered = F.explode(F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>")))
+    placed = placed.withColumn("_bucket", covered).drop("_cuts", "_cf")
+    dealt = cells.join(cuts, ["result_table", "field"]).withColumn("_cb", bucket_of(order_number(F.col("n"), F.col("t"), F.col("s")), F.col("_cuts"))).drop("_cuts")
+    return dealt.join(placed, (dealt["result_table"] == placed["_table"]) & (dealt["field"] == placed["_af"]) & (dealt["_cb"] == placed["_bucket"]))
+
+
+def values_in_ranges(ranges: DataFrame, cells: DataFrame, by_table: bool) -> DataFrame:
+    in_range = (
+        F.when(F.col("_lo_i").isNotNull(), F.col("s").try_cast("bigint").between(F.col("_lo_i"), F.col("_hi_i")))
+        .when(F.col("_lo_n").isNotNull(), F.col("n").between(F.col("_lo_n"), F.col("_hi_n")))
+        .when(F.col("_lo_t").isNotNull(), F.col("t").between(F.col("_lo_t"), F.col("_hi_t")))
+        .otherwise(F.col("s").between(F.col("_lo_s"), F.col("_hi_s")))
+    )
+    return range_candidates(ranges, cells, by_table).filter(F.coalesce(in_range, F.lit(False)))
+
+
 def match_atoms(atoms: DataFrame, cells: DataFrame, by_table: bool = False) -> DataFrame:
     """(doc_id, filter_id, result_table, _row) for every atom and cell that satisfy it.
 
@@ -308,7 +383,8 @@ def match_atoms(atoms: DataFrame, cells: DataFrame, by_table: bool = False) -> D
     # Atoms are matched against the distinct values of each field (names, types and codes
     # repeat across many rows); matched values are joined back to their rows at the end. In
     # this frame ``_row`` holds the value key.
-    cells = row_cells.select("result_table", "field", "s", "n", "t", "_vk").distinct().withColumn("_row", F.col("_vk"))
+    distinct = row_cells.select("result_table", "field", "s", "n", "t", "_vk").distinct()
+    cells = cut_lineage(distinct, cells.sparkSession, "request-values").withColumn("_row", F.col("_vk"))
 
     def same_table(c: DataFrame, a: DataFrame):
         return (c["result_table"] == a["dataset"]) if by_table else F.lit(True)
@@ -327,23 +403,17 @@ def match_atoms(atoms: DataFrame, cells: DataFrame, by_table: bool = False) -> D
         )
     )
 
-    # like: n-gram of the longest literal part of the lower-case pattern.
+    # like: the pieces of the longest literal part of the lower-case pattern.
     lk = atoms.filter(F.col("type") == "like").select("doc_id", "dataset", "filter_id", F.col("field").alias("_af"), F.lower(F.col("values")[0]).alias("_p"))
     chunks = F.split(F.col("_p"), "[%_]")
     longest = F.aggregate(chunks, F.lit(""), lambda acc, x: F.when(F.length(x) > F.length(acc), x).otherwise(acc))
-    lk = lk.withColumn("_gram", F.substring(longest, 1, 3)).withColumn("_g", F.length("_gram"))
-    pattern = like_contains_pattern(F.col("_p"))
-    lk = lk.withColumn("_pattern", pattern)
-    keyed = lk.filter(F.col("_g") > 0)
-    lengths = keyed.select(F.col("_af").alias("_lf"), F.col("_g").alias("_lg")).distinct()
-    # Values can be long, so their grams travel with a hash; the candidates fetch the text again.
+    lk = lk.withColumn("_literal", longest).withColumn("_g", F.least(F.length("_literal"), F.lit(3))).withColumn("_pattern", like_contains_pattern(F.col("_p")))
+    # Values can be long, so their pieces travel with a hash; the candidates fetch the text again.
     texts = cells.select("result_table", "_row", "field", "s", F.xxhash64("result_table", "field", "_vk").alias("_id"))
-    cg = texts.join(lengths, texts["field"] == lengths["_lf"], "inner")
-    cg = cg.select("result_table", "field", "_id", "_lg", F.explode(_grams(F.col("s"), F.col("_lg"))).alias("_cgram"))
-    met = cg.join(
-        keyed, (cg["field"] == keyed["_af"]) & (cg["_lg"] == keyed["_g"]) & (cg["_cgram"] == keyed["_gram"]) & same_table(cg, keyed), "inner"
-    ).select("_id", "doc_id", "filter_id", "_pattern")
-    out.append(met.join(texts, "_id").filter(F.like(F.col("s"), F.col("_pattern"))).select("doc_id", "filter_id", "result_table", "field", "_row"))
+    pieces = lk.filter(F.col("_g") > 0).select("*", F.explode(_grams(F.col("_literal"), F.col("_g"))).alias("_piece"))
+    met = cut_lineage(_values_with_pieces(texts, pieces), cells.sparkSession, "request-pieces")
+    candidates = met.join(rarest_pieces(pieces, met, by_table), ["_table", "field", "_piece"])
+    out.append(candidates.join(texts, "_id").filter(F.like(F.col("s"), F.col("_pattern"))).select("doc_id", "filter_id", "result_table", texts["field"], "_row"))
     wild = lk.filter(F.col("_g") == 0)
     wc = cells.join(wild, (cells["field"] == wild["_af"]) & same_table(cells, wild), "inner").filter(F.like(F.col("s"), F.col("_pattern")))
     out.append(wc.select("doc_id", "filter_id", "result_table", "field", "_row"))
@@ -352,31 +422,7 @@ def match_atoms(atoms: DataFrame, cells: DataFrame, by_table: bool = False) -> D
     bt = atoms.filter(F.col("type") == "between").select(
         "doc_id", "dataset", "filter_id", F.col("field").alias("_af"), "col_type", F.col("values")[0].alias("_lo"), F.col("values")[1].alias("_hi")
     )
-    is_num = F.col("col_type").isin("integer", "number")
-    is_time = F.col("col_type") == "timestamp"
-    lo_n, hi_n = F.col("_lo").try_cast("double"), F.col("_hi").try_cast("double")
-    lo_t, hi_t = F.col("_lo").try_cast("timestamp_ntz"), F.col("_hi").try_cast("timestamp_ntz")
-    lo_s, hi_s = text_key(F.col("_lo")), text_key(F.col("_hi"))
-    bt = bt.select(
-        "*",
-        lo_n.alias("_lo_n"), hi_n.alias("_hi_n"), lo_t.alias("_lo_t"), hi_t.alias("_hi_t"), lo_s.alias("_lo_s"), hi_s.alias("_hi_s"),
-        F.when(is_num, number_bucket(lo_n)).when(is_time, time_bucket(lo_t)).otherwise(text_bucket(lo_s)).alias("_blo"),
-        F.when(is_num, number_bucket(hi_n)).when(is_time, time_bucket(hi_t)).otherwise(text_bucket(hi_s)).alias("_bhi"),
-    )
-    bt = bt.withColumn(
-        "_bucket", F.explode(F.when(F.col("_blo") <= F.col("_bhi"), F.sequence("_blo", "_bhi")).otherwise(F.array().cast("array<int>")))
-    )
-    cb = cells.select(
-        "result_table", "_row", "field", "s", "n", "t",
-        F.when(F.col("n").isNotNull(), number_bucket(F.col("n"))).when(F.col("t").isNotNull(), time_bucket(F.col("t"))).otherwise(text_bucket(F.col("s"))).alias("_cb"),
-    )
-    bc = cb.join(bt, (cb["field"] == bt["_af"]) & (cb["_cb"] == bt["_bucket"]) & same_table(cb, bt), "inner")
-    in_range = (
-        F.when(is_num, F.col("n").between(F.col("_lo_n"), F.col("_hi_n")))
-        .when(is_time, F.col("t").between(F.col("_lo_t"), F.col("_hi_t")))
-        .otherwise(F.col("s").between(F.col("_lo_s"), F.col("_hi_s")))
-    )
-    out.append(bc.filter(F.coalesce(in_range, F.lit(False))).select("doc_id", "filter_id", "result_table", "field", "_row"))
+    out.append(values_in_ranges(bt, cells, by_table).select("doc_id", "filter_id", "result_table", "field", "_row"))
 
     result = out[0]
     for part in out[1:]:

@@ -20,6 +20,7 @@ from regflow.sources.tables import Register, landing_channel
 PAGE_SCHEMA = "fetchedAt string, values array<struct<id:string, date:string, hours:string, project:string, employee:string, activity:string>>"
 
 HOURS_COLUMNS = ("ext_id", "pdate", "project_id", "employee_id", "activity_id", "hours")
+HOURS_SCHEMA = "ext_id bigint, pdate date, project_id bigint, employee_id bigint, activity_id bigint, hours double, month date"
 
 
 def nested_id(obj: Column) -> Column:
@@ -61,6 +62,14 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """(doc_id, entry, reason) of pages that hold no list of entries or name no month; ``entry`` is null,
+    as it is the page that is set aside."""
+    no_entries = F.from_json(F.col("body"), PAGE_SCHEMA)["values"].isNull()
+    reason = F.when(no_entries, F.lit("page unreadable")).when(period_date(F.col("source_name"), "dateFrom").isNull(), F.lit("page names no month"))
+    return pages.select("doc_id", F.lit(None).cast("string").alias("entry"), reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
 def timesheet_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing_channel(Register(spark, base_dir).landing, "timesheet_api")
 
@@ -92,15 +101,24 @@ def latest_fetch_entries(flat: DataFrame) -> DataFrame:
     return current.withColumn("reason", reason)
 
 
+def last_landed(entries: DataFrame) -> DataFrame:
+    """One row for each entry id: that of the page landed last."""
+    last = Window.partitionBy("ext_id").orderBy(F.col("landed_at").desc(), F.col("doc_id").desc())
+    return entries.withColumn("_rank", F.row_number().over(last)).filter(F.col("_rank") == 1).drop("_rank")
+
+
+def read_hours(spark: SparkSession, path: str) -> DataFrame:
+    """The hours table; a table without any month yet has no rows."""
+    return spark.read.schema(HOURS_SCHEMA).parquet(path).select("month", *HOURS_COLUMNS)
+
+
 def net_hours(flat: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(loadable rows, quarantined rows, fetched months) of a reload.
 
     Loadable rows keep one row per entry id: the entry of the page landed last.
     """
     entries = latest_fetch_entries(flat)
-    good = entries.filter(F.col("reason").isNull())
-    last = Window.partitionBy("ext_id").orderBy(F.col("landed_at").desc(), F.col("doc_id").desc())
-    loadable = good.withColumn("_rank", F.row_number().over(last)).filter(F.col("_rank") == 1).select("month", *HOURS_COLUMNS)
+    loadable = last_landed(entries.filter(F.col("reason").isNull())).select("month", *HOURS_COLUMNS)
     rejected = entries.filter(F.col("reason").isNotNull()).select("doc_id", "month", *HOURS_COLUMNS, "reason")
     months = flat.select(F.trunc("period_from", "month").alias("month")).filter(F.col("month").isNotNull()).distinct()
     return loadable, rejected, months
@@ -120,7 +138,7 @@ def reload_timesheet_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reload every fetched month into a fresh hours table and return the table."""
     target = scratch_path(spark, "hours")
     reload_months(spark, timesheet_pages(spark, base_dir), target, scratch_path(spark, "hours-quarantine"))
-    return spark.read.parquet(target).select(F.col("month").cast("date").alias("month"), *HOURS_COLUMNS)
+    return read_hours(spark, target)
 
 
 def timesheet_month_slice(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,11 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def smallest_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")

@@ -105,3 +105,15 @@ def test_messages_are_reconciled(spark):
     landing = spark.createDataFrame(rows, "doc_id long, channel string, run_id long, body string").selectExpr("*", "0 AS thread_no", "timestamp_seconds(doc_id) AS landed_at")
     found = {r["doc_id"]: (r["posted"], r["received"], r["outcome"]) for r in reconcile(landing).collect()}
     assert found == {1: (1, 1, "delivered"), 3: (2, 1, "lost"), 6: (1, 2, "repeated"), 9: (0, 1, "unposted")}
+
+
+def test_only_one_whole_json_value_is_read(spark):
+    good = ['{"a": {"b" : [1, 2]}}', ' {"a":1} ', "12"]
+    bad = ['{"a":1} x', '{"a":1}{"b":2}', "{'a':1}", '{"a":1},"w":{}', '{"a":1},{"b":1}', '{"a":1}] x', '{"a":1}} x', '{"a":1,}', "", None]
+    texts = spark.createDataFrame([(t,) for t in good + bad], "text string")
+    assert [r[0] for r in texts.select(msg.compact_json("text")).collect()] == ['{"a":{"b":[1,2]}}', '{"a":1}', "12", *[None] * len(bad)]
+
+
+def test_the_last_of_repeated_members_counts(spark):
+    payload = spark.createDataFrame([('{"a": 1, "b": 2, "a": 3}',)], "payload string")
+    assert sorted((r.key, r.value) for r in msg.payload_key_values(payload).collect()) == [("a", "3"), ("b", "2")]

@@ -3,6 +3,7 @@ plain column-predicate filters, over the regular and the odd tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 
@@ -130,6 +131,11 @@ def test_bad_requests_get_a_verdict_beside_good_ones(spark, small_dir):
         (_request([{**name, "type": "between"}], "1"), False),
         (_request([{**year, "values": ["old", "new"]}], "2"), False),
         (_request([name], "1", request_name="ships"), False),
+        (_request([name, {**name, "id": "spare", "field": "no_such_field"}], "1"), True),
+        (_request([{**year, "type": "equal", "values": ["3000000000"]}], "2"), False),
+        (_request([name], "1") + " trailing", False),
+        (_request([name], "1") * 2, False),
+        (_request([name], "1").replace('"', "'"), False),
         ("{}", False),
         ("cut {", False),
     ]
@@ -139,3 +145,58 @@ def test_bad_requests_get_a_verdict_beside_good_ones(spark, small_dir):
     got = {r.doc_id: r for r in verdicts.select("doc_id", "valid", "reason").collect()}
     assert {i: r.valid for i, r in got.items()} == {i: valid for i, (_, valid) in enumerate(cases)}
     assert all((r.reason is None) == r.valid for r in got.values())
+
+
+def _cells(spark, values, column_type):
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], f"_row long, f {column_type}").withColumn("result_table", F.lit("t"))
+    return rq.flat_cells(rows, ["f"])
+
+
+def _atoms(spark, kind, column_type, values):
+    schema = "doc_id long, dataset string, filter_id int, field string, type string, values array<string>, col_type string"
+    return spark.createDataFrame([(i, "t", 1, "f", kind, v, column_type) for i, v in enumerate(values)], schema)
+
+
+def test_large_numbers_keep_all_their_digits(spark):
+    numbers = [9007199254740992, 9007199254740993, 9007199254740994]
+    cells = _cells(spark, numbers, "bigint")
+    equal = rq.match_atoms(_atoms(spark, "equal", "bigint", [["9007199254740993"]]), cells)
+    between = rq.match_atoms(_atoms(spark, "between", "bigint", [["9007199254740993", "9007199254740994"]]), cells)
+    assert [r._row for r in equal.collect()] == [1]
+    assert sorted(r._row for r in between.collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("column_type", ["int", "string", "timestamp_ntz"])
+def test_ranges_meet_few_values_beside_their_own(spark, column_type):
+    values = range(1000, 3000)
+    texts = {"int": values, "string": [f"{chr(97 + v % 26)}{chr(97 + v // 26 % 26)}{v}" for v in values], "timestamp_ntz": [dt.datetime(2000, 1, 1) + dt.timedelta(days=v) for v in values]}[column_type]
+    cells = _cells(spark, list(texts), column_type)
+    ordered = sorted(texts)
+    asked = [[str(ordered[i]), str(ordered[i + 40])] for i in (0, 700, 1900)]
+    ranges = _atoms(spark, "between", "timestamp" if column_type == "timestamp_ntz" else column_type, asked)
+    ranges = ranges.select("doc_id", "dataset", "filter_id", F.col("field").alias("_af"), "col_type", F.col("values")[0].alias("_lo"), F.col("values")[1].alias("_hi"))
+    cells = cells.withColumn("row", F.col("_row"))
+    assert rq.values_in_ranges(ranges, cells, False).count() == 3 * 41
+    assert rq.range_candidates(ranges, cells, False).count() <= 3 * (41 + 3 * len(values) / rq.BUCKETS)
+
+
+def test_patterns_meet_values_on_their_rarest_piece(spark):
+    texts = spark.createDataFrame([("t", i, "f", f"common {i}", i) for i in range(500)], "result_table string, _row long, field string, s string, _id long")
+    pieces = spark.createDataFrame([(1, "t", 1, "f", "common 499", 3, "%common 499%", p) for p in ("com", "mon", "499")], "doc_id long, dataset string, filter_id int, _af string, _literal string, _g int, _pattern string, _piece string")
+    met = rq._values_with_pieces(texts, pieces)
+    assert [r._piece for r in rq.rarest_pieces(pieces, met, False).collect()] == ["499"]
+
+
+def test_exports_have_lasting_names_and_are_written_once(spark, tmp_path):
+    valid = spark.createDataFrame([(1, "buildings", dt.datetime(2024, 1, 2, 3, 4, 5)), (2, "installations", None), (3, "people", None)], "doc_id long, dataset string, landed_at timestamp_ntz")
+    answers = spark.createDataFrame(
+        [(1, "buildings", {"a": "x"}), (1, "buildings", {"a": "x"}), (2, "inst_bø", {"a": "y"}), (2, "inst_a/b:c", {"a": "z"})], "doc_id long, result_table string, row map<string,string>"
+    )
+    at = dt.datetime(2024, 5, 6)
+    lists = [sorted(map(tuple, rp.export_results(valid, answers, str(tmp_path), at).collect())) for _ in range(2)]
+    assert lists[0] == lists[1]
+    (_, _, first, n), (_, odd, second, _), (_, _, third, _) = lists[0]
+    assert (first, n) == ("buildings-2024-01-02-03-04-05-1.json", 2)
+    assert odd == "inst_a/b:c" and second.startswith("installations-inst_a_b_c-2-") and third == "installations-inst_bø-2.json"
+    assert sorted(p.name for p in tmp_path.iterdir()) == sorted([first, second, third])
+    assert [json.loads(r.value) for r in spark.read.text(str(tmp_path / third)).collect()] == [{"a": "y", "load_time": "2024-05-06 00:00:00"}]
