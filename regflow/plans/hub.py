@@ -65,25 +65,29 @@ def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeline.repeated_lines(lines)
 
 
-def reconcile(landing: DataFrame) -> DataFrame:
-    """One row per message of each run, with its numbers of posts and received lines. Documents are
-    the same message when they have the same form body."""
+def hub_messages(landing: DataFrame) -> DataFrame:
+    """One row per message of each run, with its numbers of posts and received lines and the earliest of
+    each. Documents are the same message when they have the same form body."""
     read = hub_posts(landing).filter(F.col("_reject").isNull())
     is_post = F.col("channel") == "hub_send"
     at = F.struct("landed_at", "doc_id")
-    messages = read.groupBy("run_id", F.sha2("form_body", 256).alias("_message")).agg(
+    return read.groupBy("run_id", F.sha2("form_body", 256).alias("_message")).agg(
         F.count_if(is_post).alias("posted"),
         F.count_if(~is_post).alias("received"),
         F.min(F.when(is_post, at)).alias("_post"),
         F.min(F.when(~is_post, at)).alias("_line"),
     )
+
+
+def reconcile(landing: DataFrame) -> DataFrame:
+    """Each message with whether it arrived as often as it was posted."""
     outcome = (
         F.when(F.col("posted") == 0, F.lit("unposted"))
         .when(F.col("received") < F.col("posted"), F.lit("lost"))
         .when(F.col("received") > F.col("posted"), F.lit("repeated"))
         .otherwise(F.lit("delivered"))
     )
-    return messages.select(F.coalesce("_post.doc_id", "_line.doc_id").alias("doc_id"), "run_id", "posted", "received", outcome.alias("outcome"))
+    return hub_messages(landing).select(F.coalesce("_post.doc_id", "_line.doc_id").alias("doc_id"), "run_id", "posted", "received", outcome.alias("outcome"))
 
 
 def reconcile_hub_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,3 +104,31 @@ def delivery_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return readable.select(
         "doc_id", "refid", sent.alias("sent_at"), "landed_at", timeline.micros_between(sent, F.col("landed_at")).alias("lag_us")
     ).filter(F.col("sent_at").isNotNull())
+
+
+def latency_report(messages: DataFrame) -> DataFrame:
+    """Numbers of messages and exact percentiles of their latency by ``category`` and ``threads``.
+
+    ``messages`` has a row for each posted message: doc_id, category, threads and latency_us, null for one
+    that never arrived. Latencies are numbered in order, so no task sorts a whole category."""
+    keys = ["category", "threads"]
+    counts = messages.groupBy(*keys).agg(F.count(F.lit(1)).alias("messages"), F.count("latency_us").alias("arrived"), F.max("latency_us").alias("max_us"))
+    ranked = timeline.number_within(messages.filter(F.col("latency_us").isNotNull()), keys, "latency_us", "doc_id")
+    sizes = counts.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("arrived").alias("_n"))
+    same = F.col("category").eqNullSafe(F.col("_category")) & F.col("threads").eqNullSafe(F.col("_threads"))
+    # The least latency that p percent of n don't exceed is number ceil(n * p / 100).
+    at = {name: F.ceil(F.col("_n") * percent / 100) for name, percent in (("median_us", 50), ("p95_us", 95))}
+    found = ranked.join(sizes, same).groupBy("_category", "_threads").agg(*[F.max(F.when(F.col("_seq") == number, F.col("latency_us"))).alias(name) for name, number in at.items()])
+    return counts.join(found, same, "left").select(*keys, "messages", "arrived", "median_us", "p95_us", "max_us")
+
+
+def hub_latency_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many posted messages arrive and how fast, by hub category and number of parallel senders."""
+    events = _hub_events(spark, base_dir)
+    posts = events.filter(F.col("channel") == "hub_send")
+    threads = posts.groupBy(F.col("run_id").alias("_run")).agg(F.count_distinct(F.when(F.col("thread_no") > 0, F.col("thread_no"))).alias("threads"))
+    posted = hub_messages(events).filter("posted > 0").select(
+        "run_id", F.col("_post.doc_id").alias("doc_id"), timeline.micros_between(F.col("_post.landed_at"), F.col("_line.landed_at")).alias("latency_us")
+    )
+    with_category = posted.join(posts.select("doc_id", "category"), "doc_id")
+    return latency_report(with_category.join(threads, with_category["run_id"].eqNullSafe(threads["_run"])).select("doc_id", "category", "threads", "latency_us"))

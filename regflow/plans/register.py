@@ -252,3 +252,9 @@ def type_column_union(spark: SparkSession, base_dir: str) -> DataFrame:
 def field_column_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per field: a column name joining label and field id, and its text twin."""
     return pivot.field_column_names(Register(spark, base_dir).asset_field)
+
+
+def field_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How completely and how correctly each attribute field is filled in."""
+    r = Register(spark, base_dir)
+    return eav.field_quality(r.asset_field, r.asset, r.field_value, r.choice_value)

@@ -54,6 +54,18 @@ class Register:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
+    def files(self) -> frozenset[tuple[str, int, int]]:
+        """Path, size and time of change of the files that hold the register. Only folders are listed."""
+        jvm_path, conf = self.spark._jvm.org.apache.hadoop.fs.Path, self.spark._jsc.hadoopConfiguration()
+        found = set()
+        for name in REGISTER_TABLES:
+            folder = jvm_path(table_path(self.base_dir, name))
+            listed = folder.getFileSystem(conf).listFiles(folder, True)
+            while listed.hasNext():
+                file = listed.next()
+                found.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return frozenset(found)
+
 
 def landing_channel(landing: DataFrame, *channels: str) -> DataFrame:
     """Rows of the landing table received on the given channels.
