@@ -39,13 +39,13 @@ FEWEST = 5
 SALTS = 64
 
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>|(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^"'>])*+)>|(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>)""", re.DOTALL)
-_CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?+""")
+_INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
 
 # Elements that have no end tag, whose content isn't text of the page, and that start a new block.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_OPAQUE = frozenset("script style noscript template svg math iframe object canvas textarea select title head".split())
+_OPAQUE = frozenset("script style noscript template svg iframe object canvas textarea select title head".split())
 _BLOCK = frozenset("address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 _CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -56,11 +56,13 @@ _MAIN = frozenset(("article", "main"))
 
 
 def _declared(tag: str, attributes: str, in_main: bool) -> tuple[bool, str]:
-    """Whether an element is declared furniture, and its name in the style tree."""
-    names = " ".join(next(filter(None, m), "") for m in _CLASS.findall(attributes)).lower() if attributes else ""
-    words = set(_WORDS.findall(names))
-    furniture = tag in _FURNITURE or bool(words & _FURNITURE_WORDS) and tag not in ("html", "body") or (tag == "header" and not in_main) or bool(attributes and _HIDDEN.search(attributes))
-    return furniture, ".".join([tag, *sorted(words)])
+    """Whether an element is declared furniture, and its name in the style tree. Only whole names of
+    classes, ids and roles declare it: ``category-social`` is no box of social links."""
+    given = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes else {}
+    names = {name for attribute in ("class", "id", "role") for name in given.get(attribute, "").lower().split()}
+    hidden = "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
+    furniture = tag in _FURNITURE or tag == "header" and not in_main or hidden or tag not in ("html", "body", *_MAIN) and not names.isdisjoint(_FURNITURE_WORDS)
+    return furniture, ".".join([tag, *sorted({word for name in names for word in _WORDS.findall(name)})])
 
 
 def page_blocks(html: str) -> Iterator[tuple[str, str, bool]]:

@@ -9,8 +9,8 @@ links joins them.
 2. Several trees branch the documents. At a node, two positions of the sketch are chosen by the node
    alone, and a document goes to one child for each, named by its hash there. Similar documents
    meet in ever more nodes, others part.
-3. Nodes of up to ``NODE`` documents are compared exhaustively on their full sets. Larger ones
-   branch further. Those that ``LEVELS`` branchings leave large hold nearly equal sets. The ones with
+3. Nodes of up to ``NODE`` documents are compared exhaustively: first on their sketches, then those with a
+   likely partner on their full sets. Larger ones branch further. Those that ``LEVELS`` branchings leave large hold nearly equal sets. The ones with
    the same smallest document are united, and cut into parts, each compared together with the same
    few documents of the node, which join them.
 4. The confirmed links give the components. Documents of a large node that this leaves outside its
@@ -19,7 +19,8 @@ links joins them.
 A pair that agrees in s of the sketch shares 2s nodes of the next level for each that it shares now,
 so above s = 0.5 its nodes grow in number however long they stay
 large. Over all sketches, a pair at 0.8 is expected to share no last node less than twice in
-10,000 times; pairs above it, less often still.
+10,000 times; pairs above it, less often still. A linked pair has sketches ``MARGIN`` standard deviations
+below what is expected about once in a million times.
 
 Words are split at ASCII white space, with A-Z in lower case. A text of fewer than five words has
 its whole word sequence as its only run; one without words (null, empty or blank) has an empty set
@@ -46,6 +47,8 @@ FIRST_LEVELS = 2
 LEVELS = 6
 NODE = 256
 ANCHORS = 8
+MARGIN = 5
+SLICE = 500_000  # runs of a node's documents that are compared at once
 
 
 def run_codes(text: bytes, codes: Remembered) -> np.ndarray:
@@ -198,11 +201,34 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from batches_of(rows, schema, 500)
 
 
-def _linked_to(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first set of its component under the link rule."""
+def _likely(percent: int):
+    """The documents of a node whose sketch agrees with another one's about as linked sets' would."""
+    share = percent / 100
+    least = SKETCH * share - MARGIN * (SKETCH * share * (1 - share)) ** 0.5
+
+    def run(table: pa.Table) -> pa.Table:
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint32).reshape(-1, SKETCH)
+        agree = np.zeros((len(sketches),) * 2, np.uint8)
+        for column in sketches.T:
+            agree += column[:, None] == column[None, :]
+        np.fill_diagonal(agree, 0)
+        return table.select(["node", "key"]).filter(pa.array((agree >= least).any(axis=1)))
+
+    return run
+
+
+def _common_runs(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of runs that each two of the sorted sets have in common, counted slice by slice of all
+    runs, so that long texts take no more memory than short ones."""
+    total = sum(map(len, sets))
+    limits = np.linspace(0, 2.0**64, 2 + total // SLICE)[1:-1].astype(np.uint64)
+    cuts = [[0, *np.searchsorted(s, limits).tolist(), len(s)] for s in sets]
+    return sum(_common_in_slice([s[c[i] : c[i + 1]] for s, c in zip(sets, cuts)]) for i in range(len(limits) + 1))
+
+
+def _common_in_slice(sets: list[np.ndarray]) -> np.ndarray:
     n = len(sets)
-    sizes = np.fromiter(map(len, sets), np.int64, n)
-    owner = np.repeat(np.arange(n), sizes)
+    owner = np.repeat(np.arange(n), np.fromiter(map(len, sets), np.int64, n))
     _, run, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     common = count[run] > 1
     column = np.cumsum(count > 1) - 1
@@ -216,6 +242,12 @@ def _linked_to(sets: list[np.ndarray], percent: int) -> np.ndarray:
         held = np.zeros((n, int(run[hi - 1]) - start + 1), np.float32)
         held[owner[lo:hi], run[lo:hi] - start] = 1
         both += held @ held.T
+    return both
+
+
+def _linked_to(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first set of its component under the link rule."""
+    n, sizes, both = len(sets), np.fromiter(map(len, sets), np.int64, len(sets)), _common_runs(sets)
     linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
     np.fill_diagonal(linked, True)
     label = np.arange(n)
@@ -237,9 +269,10 @@ def _compare(percent: int):
     return run
 
 
-def _links(nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _links(nodes: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """(a, b): links that join the documents of each node as their full sets do."""
-    nodes = staged(nodes, "candidates")
+    sketched = nodes.join(sketches.select("key", "sketch"), "key").select("node", "key", "sketch")
+    nodes = staged(sketched.groupBy("node").applyInArrow(lambda t: _likely(percent)(t), "node long, key long"), "candidates")
     sets = texts.join(nodes.select("key").distinct(), "key").mapInArrow(_full_sets, "key long, runs binary").dropDuplicates(["key"])
     return staged(nodes.join(sets, "key").groupBy("node").applyInArrow(lambda t: _compare(percent)(t.select(["key", "runs"])), "a long, b long"), "near-links")
 
@@ -252,11 +285,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     alike = staged(sketches.filter("key IS NOT NULL AND n_runs > 0").groupBy("same").agg(F.min("key").alias("first")), "equal-sets")
     ones = staged(sketches.join(alike.withColumnRenamed("same", "_same"), (F.col("key") == F.col("first")) & (F.col("same") == F.col("_same"))).select("key", "sketch").dropDuplicates(["key"]), "distinct-sets")
     small, large = _candidate_nodes(ones)
-    links = _links(small.union(_parts_with_anchors(large)), texts, percent)
+    links = _links(small.union(_parts_with_anchors(large)), ones, texts, percent)
     groups = connected_components(links)
     outsiders = _outsiders(large, groups)
     if not outsiders.isEmpty():
-        groups = connected_components(links.union(_links(_outsiders_with_all(large, outsiders), texts, percent)))
+        groups = connected_components(links.union(_links(_outsiders_with_all(large, outsiders), ones, texts, percent)))
     component = alike.join(groups, F.col("first") == F.col("node"), "left").select("same", F.coalesce("component", "first").alias("component_id"))
     return sketches.join(component, "same", "left").select(
         F.col("key").alias(key), F.col("n_runs").alias("n_shingles"), F.when(F.col("key").isNotNull(), F.coalesce("component_id", "key")).alias("component_id")

@@ -167,9 +167,13 @@ def _nearest_in_leaves(k: int):
 
 
 def _rank(questions: np.ndarray, asked: np.ndarray, points: np.ndarray, codes: np.ndarray, k: int, best: dict[int, dict[int, float]]) -> None:
-    about = (points**2).sum(axis=1) - 2 * questions @ points.T
-    n = min(k + 4, len(points))  # a few more, as rounding may swap the last ones
-    for q, i, near in zip(questions, asked.tolist(), np.argpartition(about, n - 1, axis=1)[:, :n]):
+    lengths = (points**2).sum(axis=1)
+    about = lengths - 2 * questions @ points.T
+    n = min(k, len(points))
+    # All that are as near as the k-th one, and a little further, as ``about`` is rounded.
+    reach = np.partition(about, n - 1, axis=1)[:, n - 1] + 1e-11 * (lengths.max() + (questions**2).sum(axis=1))
+    for q, i, row, far in zip(questions, asked.tolist(), about, reach):
+        near = np.flatnonzero(row <= far)
         scores = np.sqrt(((points[near] - q) ** 2).sum(axis=1))
         found = best.setdefault(i, {})
         found.update(zip(codes[near].tolist(), scores.tolist()))
@@ -178,10 +182,10 @@ def _rank(questions: np.ndarray, asked: np.ndarray, points: np.ndarray, codes: n
 
 
 def usable_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """(key, vector) of the rows that take part."""
+    """(key, vector) of the rows that take part; components are read as 32-bit numbers."""
     v = F.col("vector")
     sound = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(v, lambda x: x != 0)
-    rows = vectors.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector")).filter(F.col("key").isNotNull() & v.isNotNull() & sound)
+    rows = vectors.select(F.col(key).cast("long").alias("key"), F.col(vector).cast("array<float>").alias("vector")).filter(F.col("key").isNotNull() & v.isNotNull() & sound)
     usual = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     return rows.filter(F.size("vector") == (usual["size"] if usual else 0))
 

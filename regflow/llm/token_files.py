@@ -12,7 +12,6 @@ ascending key order, null keys first; equal keys keep no particular order. Other
 
 from __future__ import annotations
 
-import functools
 import os
 import string
 from collections.abc import Iterator
@@ -61,7 +60,8 @@ class _WordIds(dict):
         cut, missing = [], set()
         for word in new:
             letters = word.rstrip(string.punctuation)
-            if len(letters) < len(word) and letters.isalpha():
+            # The lower-case form of a letter may end in a mark that belongs with what follows.
+            if len(letters) < len(word) and letters.isalpha() and letters.lower().isalpha():
                 cut.append((word, letters, word[len(letters) :]))
                 missing.add(letters)
                 missing.add(cut[-1][2])
@@ -89,9 +89,7 @@ class _WordIds(dict):
         self.update(zip(words, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False))))
 
 
-@functools.lru_cache(maxsize=1)
 def _known_words(tokenizer_json: str) -> _WordIds:
-    """The words that this Python process has met; each of its tasks adds to them."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
     return _WordIds(tokenizer)

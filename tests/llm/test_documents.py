@@ -36,6 +36,7 @@ NEAR = " ".join([*WORDS[:60], "changed", *WORDS[61:]])
 PASSAGE = " ".join(WORDS[10:40])
 TEXTS = [
     None, "", "  \n ", "one two", "one two", BASE, BASE, NEAR, prose(120), prose(3000) + " " + PASSAGE,
+    "CUMHURİYETİ, İ! word. İstanbul",
     "naïve  café\n\n  and   ünïcode 漢字 🙂 it's 12345", "a" * 3000,
     # A made-up credential.
     'x password = "abcdefgh12345678" and token: short',

@@ -82,3 +82,10 @@ def test_stored_copies_of_a_page_change_no_text(spark):
     few, many = texts(pages), texts(pages + copies + lone)
     assert few == {i: f"Title {i}\n\nMade-up story {i * 7}" for i in range(6)}
     assert many == few | {i: few[0] for i, *_ in copies} | {i: "Only story" for i, *_ in lone}
+
+
+def test_of_equally_near_vectors_the_smallest_ids_are_found(spark):
+    """60 vectors that differ, at the same distance from the query."""
+    rows = [(0, [1.0] + [0.0] * 60)] + [(i, [1.0] + [float(i == j) for j in range(1, 61)]) for i in range(1, 61)]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4), F.col("vec_id") == 0).collect()
+    assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"])] == list(range(1, 11))
