@@ -44,7 +44,7 @@ WORDS = 5
 SKETCH = 64
 TREES = 4
 FIRST_LEVELS = 2
-LEVELS = 6
+LEVELS = 4
 NODE = 256
 ANCHORS = 8
 MARGIN = 5
@@ -273,7 +273,8 @@ def _links(nodes: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int
     """(a, b): links that join the documents of each node as their full sets do."""
     sketched = nodes.join(sketches.select("key", "sketch"), "key").select("node", "key", "sketch")
     nodes = staged(sketched.groupBy("node").applyInArrow(lambda t: _likely(percent)(t), "node long, key long"), "candidates")
-    sets = texts.join(nodes.select("key").distinct(), "key").mapInArrow(_full_sets, "key long, runs binary").dropDuplicates(["key"])
+    # Broadcast while they are few, the keys would let the plan, and what it costs, change with the input.
+    sets = texts.join(nodes.select("key").distinct().hint("merge"), "key").mapInArrow(_full_sets, "key long, runs binary").dropDuplicates(["key"])
     return staged(nodes.join(sets, "key").groupBy("node").applyInArrow(lambda t: _compare(percent)(t.select(["key", "runs"])), "a long, b long"), "near-links")
 
 
