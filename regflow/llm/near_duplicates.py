@@ -44,7 +44,7 @@ WORDS = 5
 SKETCH = 64
 TREES = 4
 FIRST_LEVELS = 2
-LEVELS = 4
+LEVELS = 6
 NODE = 256
 ANCHORS = 8
 MARGIN = 5
