@@ -9,8 +9,9 @@ links joins them.
 2. Several trees branch the documents. At a node, two positions of the sketch are chosen by the node
    alone, and a document goes to one child for each, named by its hash there. Similar documents
    meet in ever more nodes, others part.
-3. Nodes of up to ``NODE`` documents are compared exhaustively: first on their sketches, then those with a
-   likely partner on their full sets. Larger ones branch further. Those that ``LEVELS`` branchings leave large hold nearly equal sets. The ones with
+3. Nodes of up to ``NODE`` documents are compared exhaustively on their sketches. Documents that likely
+   partners join are then compared on their full sets, a bounded number of runs at a time. Larger nodes
+   branch further. Those that ``LEVELS`` branchings leave large hold nearly equal sets. The ones with
    the same smallest document are united, and cut into parts, each compared together with the same
    few documents of the node, which join them.
 4. The confirmed links give the components. Documents of a large node that this leaves outside its
@@ -30,10 +31,11 @@ rows are exact copies. Other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +47,10 @@ SKETCH = 64
 TREES = 4
 FIRST_LEVELS = 2
 LEVELS = 6
-NODE = 256
+NODE = 4096
 ANCHORS = 8
 MARGIN = 5
-SLICE = 500_000  # runs of a node's documents that are compared at once
+HELD = 2_000_000  # runs of documents that are compared at once, unless two alone have more
 
 
 def run_codes(text: bytes, codes: Remembered) -> np.ndarray:
@@ -71,7 +73,7 @@ def _sketch(runs: np.ndarray) -> np.ndarray:
     least = np.full(SKETCH, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(runs), 8192):
         least = np.minimum(least, np.multiply.outer(factors, runs[at : at + 8192]).min(axis=1))
-    return (least >> np.uint64(32)).astype(np.uint32)
+    return (mix(least) >> np.uint64(48)).astype(np.uint16)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +106,8 @@ def _branches(nodes: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.n
 _NODES = pa.schema([("node", pa.int64()), ("key", pa.int64())])
 
 
-def _sketch_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint32).reshape(-1, SKETCH)
+def _sketch_matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint16).reshape(-1, SKETCH)
 
 
 def _first_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,61 +203,83 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from batches_of(rows, schema, 500)
 
 
+def _reached(n: int, partners: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of ``n`` items, the first item of its component. ``partners(i, rest)`` tells which of
+    the items not reached yet are linked with ``i``, so groups of copies take few comparisons."""
+    first, rest = np.arange(n), np.arange(n)
+    while len(rest):
+        start, rest = rest[0], rest[1:]
+        waiting = [start]
+        while waiting and len(rest):
+            linked = partners(waiting.pop(), rest)
+            first[rest[linked]] = start
+            waiting.extend(rest[linked].tolist())
+            rest = rest[~linked]
+    return first
+
+
 def _likely(percent: int):
-    """The documents of a node whose sketch agrees with another one's about as linked sets' would."""
+    """(group, key): documents of a node to be compared on their full sets. A group holds those that
+    likely partners join: sketches that agree about as linked sets' would. Groups with more than
+    ``HELD`` runs are dealt into blocks, and each two blocks with likely partners form a group."""
     share = percent / 100
     least = SKETCH * share - MARGIN * (SKETCH * share * (1 - share)) ** 0.5
 
     def run(table: pa.Table) -> pa.Table:
-        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint32).reshape(-1, SKETCH)
-        agree = np.zeros((len(sketches),) * 2, np.uint8)
-        for column in sketches.T:
+        table = table.sort_by("key")
+        keys, runs = table.column("key").to_numpy(), table.column("n_runs").to_numpy()
+        agree = np.zeros((len(keys),) * 2, np.uint8)
+        for column in np.ascontiguousarray(_sketch_matrix(table).T):
             agree += column[:, None] == column[None, :]
-        np.fill_diagonal(agree, 0)
-        return table.select(["node", "key"]).filter(pa.array((agree >= least).any(axis=1)))
+        likely = agree >= least
+        np.fill_diagonal(likely, False)
+        paired = np.flatnonzero(likely.any(axis=1))
+        cluster = _reached(len(paired), lambda i, rest: likely[paired[i], paired[rest]])
+        order = np.argsort(cluster, kind="stable")
+        groups = []
+        for members in np.split(paired[order], np.flatnonzero(np.diff(cluster[order])) + 1):
+            if runs[members].sum() <= HELD:
+                groups.append(members)
+                continue
+            block = np.cumsum(runs[members]) // (HELD // 2)
+            blocks = [members[block == b] for b in np.unique(block)]
+            for i, one in enumerate(blocks):
+                for other in blocks[i:]:
+                    between = likely[np.ix_(one, other)]
+                    groups.append(np.union1d(one[between.any(axis=1)], other[between.any(axis=0)]))
+        groups = [g for g in groups if len(g)]
+        if not groups:
+            return pa.table({"node": keys[:0], "key": keys[:0]})
+        # Equal groups of different nodes get the same name.
+        names = [xxhash.xxh3_64_intdigest(keys[g].tobytes()) for g in groups]
+        names = np.repeat(np.array(names, np.uint64), [len(g) for g in groups]).view(np.int64)
+        return pa.table({"node": names, "key": keys[np.concatenate(groups)]})
 
     return run
 
 
-def _common_runs(sets: list[np.ndarray]) -> np.ndarray:
-    """The number of runs that each two of the sorted sets have in common, counted slice by slice of all
-    runs, so that long texts take no more memory than short ones."""
-    total = sum(map(len, sets))
-    limits = np.linspace(0, 2.0**64, 2 + total // SLICE)[1:-1].astype(np.uint64)
-    cuts = [[0, *np.searchsorted(s, limits).tolist(), len(s)] for s in sets]
-    return sum(_common_in_slice([s[c[i] : c[i + 1]] for s, c in zip(sets, cuts)]) for i in range(len(limits) + 1))
-
-
-def _common_in_slice(sets: list[np.ndarray]) -> np.ndarray:
-    n = len(sets)
-    owner = np.repeat(np.arange(n), np.fromiter(map(len, sets), np.int64, n))
-    _, run, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = count[run] > 1
-    column = np.cumsum(count > 1) - 1
-    run, owner = column[run[common]], owner[common]
-    order = np.argsort(run, kind="stable")
-    run, owner = run[order], owner[order]
-    both = np.zeros((n, n))
-    width = 1 << 15
-    for start in range(0, int(run[-1]) + 1 if len(run) else 0, width):
-        lo, hi = np.searchsorted(run, [start, start + width])
-        held = np.zeros((n, int(run[hi - 1]) - start + 1), np.float32)
-        held[owner[lo:hi], run[lo:hi] - start] = 1
-        both += held @ held.T
-    return both
-
-
 def _linked_to(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first set of its component under the link rule."""
-    n, sizes, both = len(sets), np.fromiter(map(len, sets), np.int64, len(sets)), _common_runs(sets)
-    linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-    np.fill_diagonal(linked, True)
-    label = np.arange(n)
-    while True:
-        new = np.where(linked, label[None, :], n).min(axis=1)
-        if (new == label).all():
-            return label
-        label = new
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    _, runs = np.unique(np.concatenate(sets), return_inverse=True)
+    runs, ends = runs.astype(np.int32), np.cumsum(sizes)
+    marked = np.zeros(len(runs), bool)
+    held = {"rest": np.arange(len(sets)), "runs": runs}
+
+    def partners(i: int, rest: np.ndarray) -> np.ndarray:
+        if 2 * len(rest) < len(held["rest"]):  # leave out the runs of sets that are reached by now
+            stay = np.zeros(len(sets), bool)
+            stay[rest] = True
+            held["runs"] = held["runs"][np.repeat(stay[held["rest"]], sizes[held["rest"]])]
+            held["rest"] = rest
+        own = runs[ends[i] - sizes[i] : ends[i]]
+        marked[own] = True
+        starts = np.cumsum(sizes[held["rest"]]) - sizes[held["rest"]]
+        both = np.add.reduceat(marked[held["runs"]], starts, dtype=np.int64)[np.searchsorted(held["rest"], rest)]
+        marked[own] = False
+        return 100 * both >= percent * (sizes[i] + sizes[rest] - both)
+
+    return _reached(len(sets), partners)
 
 
 def _compare(percent: int):
@@ -271,8 +295,8 @@ def _compare(percent: int):
 
 def _links(nodes: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """(a, b): links that join the documents of each node as their full sets do."""
-    sketched = nodes.join(sketches.select("key", "sketch"), "key").select("node", "key", "sketch")
-    nodes = staged(sketched.groupBy("node").applyInArrow(lambda t: _likely(percent)(t), "node long, key long"), "candidates")
+    sketched = nodes.join(sketches, "key").select("node", "key", "n_runs", "sketch")
+    nodes = staged(sketched.groupBy("node").applyInArrow(lambda t: _likely(percent)(t), "node long, key long").distinct(), "candidates")
     # Broadcast while they are few, the keys would let the plan, and what it costs, change with the input.
     sets = texts.join(nodes.select("key").distinct().hint("merge"), "key").mapInArrow(_full_sets, "key long, runs binary").dropDuplicates(["key"])
     return staged(nodes.join(sets, "key").groupBy("node").applyInArrow(lambda t: _compare(percent)(t.select(["key", "runs"])), "a long, b long"), "near-links")
@@ -284,7 +308,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     sketches = staged(texts.mapInArrow(_sketches, "key long, n_runs long, same binary, sketch binary"), "sketches")
     alike = staged(sketches.filter("key IS NOT NULL AND n_runs > 0").groupBy("same").agg(F.min("key").alias("first")), "equal-sets")
-    ones = staged(sketches.join(alike.withColumnRenamed("same", "_same"), (F.col("key") == F.col("first")) & (F.col("same") == F.col("_same"))).select("key", "sketch").dropDuplicates(["key"]), "distinct-sets")
+    ones = staged(sketches.join(alike.withColumnRenamed("same", "_same"), (F.col("key") == F.col("first")) & (F.col("same") == F.col("_same"))).select("key", "n_runs", "sketch").dropDuplicates(["key"]), "distinct-sets")
     small, large = _candidate_nodes(ones)
     links = _links(small.union(_parts_with_anchors(large)), ones, texts, percent)
     groups = connected_components(links)

@@ -94,6 +94,14 @@ def test_chains_through_nodes_that_stay_large(spark, monkeypatch):
     assert found == {**{i: 0 for i, _ in chain}, **{i: i for i, _ in lone}}
 
 
+def test_chains_of_texts_that_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "HELD", 1000)
+    words = prose(500).split()
+    chain = [(i, " ".join(words[4 * i : 4 * i + 100])) for i in range(80)]
+    found = near_duplicates(spark.createDataFrame(chain, "doc_id long, text string"), percent=90).collect()
+    assert {r["component_id"] for r in found} == {0}
+
+
 def test_copies_at_the_threshold_of_a_large_group(spark):
     """Each copy is linked with the group's texts but with no other copy."""
     words = prose(1004).split()
