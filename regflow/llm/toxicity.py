@@ -1,10 +1,17 @@
 """Toxicity scores from class-conditional Kneser-Ney language models.
 
-Two character models, one of toxic and one of ordinary documents, read each word of a text. A
-word's score is the difference of its two log-likelihoods divided by its length. Both models back
-off to the same distribution, counted over the words of all documents, so an expression too rare
-to be learnt moves neither of them. A document is as toxic as its worst words: a logistic curve
-over its highest word score and the mean of its three highest gives the probability.
+A text is read twice by two models each, one of toxic and one of ordinary documents:
+
+* Character models read every word. Both back off to the same distribution, counted over the words
+  of all documents.
+* Word models read the running text, each word given the one before it, so they also know
+  expressions made of ordinary words. Both back off to the distribution that the labelled documents
+  of both classes share.
+
+So an expression too rare to be learnt moves neither model of a pair. The difference of the toxic and
+the ordinary log-likelihood, divided by the length, says how toxic a text is as a whole. As a few
+words can make a long text toxic, a logistic curve weighs that figure together with the same figures
+of its worst word, of its three worst words, and of its worst two neighbours.
 
 * The class counts, and the curve, are fitted on at most ``max_labelled`` labelled rows. Four
   fifths of them feed the models, the rest the curve, so the curve never sees words the models
@@ -22,18 +29,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regflow.llm.common import Remembered, batches_of, labelled_sample, mix, staged
+from regflow.llm.common import REMEMBERED_WORDS, Remembered, batches_of, labelled_sample, mix, staged, word_code
 
 GRAM = 5  # characters a model predicts from: the last of each five, given the four before it
 DISCOUNT = 0.75
 TOP = 3
+MIN_DOCUMENTS = 2  # labelled documents with two neighbouring words, below which nothing is learnt from them
 MAX_LABELLED = 20_000
 
 _GRAMS = pa.schema([("gram", pa.int64()), ("context", pa.int64()), ("low", pa.int64()), ("low_context", pa.int64()), ("toxic", pa.int64()), ("ordinary", pa.int64())])
 _SPARK_GRAMS = "gram long, context long, low long, low_context long, toxic long, ordinary long"
+_PAIRS = pa.schema([("pair", pa.int64()), ("context", pa.int64()), ("toxic", pa.int64()), ("ordinary", pa.int64())])
+_FEATURES = ["whole", "worst", "worst_three", "worst_pair"]
+_SPARK_FEATURES = ", ".join(["key long", *(f"{name} double" for name in _FEATURES)])
 
 
 def _hashes(codes: np.ndarray, first: int, last: int) -> np.ndarray:
@@ -90,11 +101,37 @@ def _grams_of(plain: set[str], classes: tuple[dict[str, int], dict[str, int]]) -
         yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 50_000].view(np.int64)) for c in columns], schema=_GRAMS)
 
 
+def _pairs(codes: np.ndarray) -> np.ndarray:
+    """Hashes of each word and its successor."""
+    return mix(codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]).view(np.int64)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring words of labelled documents, with the numbers of documents of each class."""
+    known = Remembered(lambda w: word_code(w.encode("utf-8", "surrogatepass")))
+    for batch in batches:
+        for at in range(0, batch.num_rows, 200):
+            piece = batch.slice(at, 200)
+            found, contexts, labels = [], [], []
+            for text, label in zip(piece.column("text").to_pylist(), piece.column("label").to_pylist()):
+                words = (text or "").lower().split()
+                codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+                pairs, first = np.unique(_pairs(codes), return_index=True)
+                found.append(pairs)
+                contexts.append(codes[first].view(np.int64))
+                labels.append(np.full(len(pairs), label))
+            pairs, first, where = np.unique(np.concatenate(found), return_index=True, return_inverse=True)
+            toxic = np.bincount(where, np.concatenate(labels), len(pairs)).astype(np.int64)
+            ordinary = np.bincount(where, minlength=len(pairs)) - toxic
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (pairs, np.concatenate(contexts)[first], toxic, ordinary)], schema=_PAIRS)
+
+
 class _Model:
-    """Word scores from sorted arrays of window and context hashes."""
+    """Scores of words and of neighbouring words, from sorted arrays of hashes."""
 
-    def __init__(self, grams: np.ndarray, values: np.ndarray, contexts: np.ndarray, unseen: np.ndarray):
+    def __init__(self, grams: np.ndarray, values: np.ndarray, contexts: np.ndarray, unseen: np.ndarray, pairs: np.ndarray, pair_values: np.ndarray):
         self.grams, self.values, self.contexts, self.unseen = grams, values, contexts, unseen
+        self.pairs, self.pair_values = pairs, pair_values
 
     @staticmethod
     def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +145,33 @@ class _Model:
         ratio = np.where(known, value, np.where(seen, backoff, 0.0))
         return np.bincount(owner, ratio, len(words)) / np.bincount(owner, minlength=len(words))
 
+    def pair_scores(self, codes: np.ndarray) -> np.ndarray:
+        if not len(self.pairs) or len(codes) < 2:
+            return np.zeros(max(len(codes) - 1, 0))
+        known, value = self._find(self.pairs, self.pair_values, _pairs(codes))
+        return np.where(known, value, 0.0)
+
+
+def _fit_pairs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihood ratios of words given the ones before them, by the hash of both."""
+    counted = texts.mapInArrow(_count_pairs, "pair long, context long, toxic long, ordinary long")
+    pairs = staged(counted.groupBy("pair", "context").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "word-pairs")
+    classes = ("toxic", "ordinary")
+    contexts = pairs.groupBy("context").agg(
+        *(F.sum(c).alias(f"sum_{c}") for c in classes), *(F.count_if(F.col(c) > 0).alias(f"kinds_{c}") for c in classes)
+    )
+    shared = (F.col("toxic") + F.col("ordinary")) / (F.col("sum_toxic") + F.col("sum_ordinary"))
+    ratio = F.log(_likelihood("toxic", shared) / _likelihood("ordinary", shared))
+    learnt = pairs.filter(F.col("toxic") + F.col("ordinary") >= MIN_DOCUMENTS).join(contexts, "context")
+    values = learnt.groupBy("pair").agg(F.max(ratio).alias("v")).toPandas().sort_values("pair")
+    return values["pair"].to_numpy(np.int64), values["v"].to_numpy(float)
+
+
+def _likelihood(c: str, lower: Column) -> Column:
+    """Interpolated Kneser-Ney; a context the class never had leaves the shared distribution."""
+    own = (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"kinds_{c}") * lower) / F.col(f"sum_{c}")
+    return F.when(F.col(f"sum_{c}") > 0, own).otherwise(lower)
+
 
 def _fit_models(docs: DataFrame, labelled: DataFrame) -> _Model | None:
     counted = docs.join(F.broadcast(labelled), "key", "left").select("text", "label").mapInArrow(_count_grams, _SPARK_GRAMS)
@@ -121,43 +185,53 @@ def _fit_models(docs: DataFrame, labelled: DataFrame) -> _Model | None:
     )
     table = learnt.join(contexts, "context").join(shared, ["low", "low_context"]).join(totals, "low_context")
 
-    def likelihood(c: str):
-        """Interpolated Kneser-Ney; a context the class never had leaves the shared distribution."""
-        lower = F.col("ways") / F.col("all_ways")
-        own = (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"kinds_{c}") * lower) / F.col(f"sum_{c}")
-        return F.when(F.col(f"sum_{c}") > 0, own).otherwise(lower)
+    lower = F.col("ways") / F.col("all_ways")
 
     def rest(c: str):
         return F.when(F.col(f"sum_{c}") > 0, DISCOUNT * F.col(f"kinds_{c}") / F.col(f"sum_{c}")).otherwise(F.lit(1.0))
 
     # Both tables hold windows of the bounded labelled rows only, so their size is bounded too.
-    values = table.select("gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("v")).toPandas().sort_values("gram")
+    values = table.select("gram", F.log(_likelihood("toxic", lower) / _likelihood("ordinary", lower)).alias("v")).toPandas().sort_values("gram")
     unseen = contexts.select("context", F.log(rest("toxic") / rest("ordinary")).alias("v")).toPandas().sort_values("context")
     if values.empty:
         return None
-    return _Model(values["gram"].to_numpy(), values["v"].to_numpy(), unseen["context"].to_numpy(), unseen["v"].to_numpy())
+    return _Model(values["gram"].to_numpy(), values["v"].to_numpy(), unseen["context"].to_numpy(), unseen["v"].to_numpy(), *_fit_pairs(docs.join(F.broadcast(labelled), "key").select("text", "label")))
 
 
 def _add_features(model: _Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Remembered(lambda w: 0.0)
-        schema = pa.schema([("key", pa.int64()), ("top", pa.float64()), ("mean", pa.float64())])
+        schema = pa.schema([("key", pa.int64()), *((name, pa.float64()) for name in _FEATURES)])
+        places: dict[str, int] = {}
+        # Of each word met: its score, its length with the frame of the character models, its code.
+        scores, lengths, codes = np.zeros(0), np.zeros(0), np.zeros(0, np.uint64)
+
+        def features(words: np.ndarray) -> tuple[float, ...]:
+            if not len(words):
+                return 0.0, 0.0, 0.0, 0.0
+            worst = np.sort(scores[np.unique(words)])[::-1][:TOP]
+            length, pairs = lengths[words], model.pair_scores(codes[words])
+            whole = (scores[words] @ length + pairs.sum()) / length.sum()
+            return whole, worst[0], worst.sum() / TOP, max(pairs.max(initial=0.0), 0.0)
 
         def rows():
+            nonlocal scores, lengths, codes
             for batch in batches:
                 keys, texts = batch.column("key").to_pylist(), batch.column("text").to_pylist()
                 for at in range(0, len(texts), 500):
-                    split = [set((t or "").lower().split()) for t in texts[at : at + 500]]
-                    new = [w for w in set().union(*split) if w not in known]
-                    if len(known) + len(new) > known.limit:
-                        known.clear()
-                        new = list(set().union(*split))
+                    split = [(t or "").lower().split() for t in texts[at : at + 500]]
+                    distinct = set().union(*split)
+                    new = [w for w in distinct if w not in places]
+                    if len(places) + len(new) > REMEMBERED_WORDS:
+                        places.clear()
+                        scores, lengths, codes = scores[:0], lengths[:0], codes[:0]
+                        new = list(distinct)
                     if new:
-                        known.update(zip(new, model.scores(new).tolist()))
+                        places.update(zip(new, range(len(places), len(places) + len(new))))
+                        scores = np.concatenate([scores, model.scores(new)])
+                        lengths = np.concatenate([lengths, np.fromiter(map(len, new), float, len(new)) + 1])
+                        codes = np.concatenate([codes, np.fromiter((word_code(w.encode("utf-8", "surrogatepass")) for w in new), np.uint64, len(new))])
                     for key, words in zip(keys[at : at + 500], split):
-                        best = sorted(map(known.__getitem__, words), reverse=True)[:TOP] if words else [0.0]
-                        best += [0.0] * (TOP - len(best))
-                        yield key, best[0], sum(best) / TOP
+                        yield key, *features(np.fromiter(map(places.__getitem__, words), np.int64, len(words)))
 
         yield from batches_of(rows(), schema)
 
@@ -165,16 +239,24 @@ def _add_features(model: _Model):
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method with a small ridge."""
+    """Logistic regression by Newton's method with a small ridge. No weight but the constant is
+    negative, as a more toxic part never makes a text less toxic: figures that get such a weight are
+    left out, the most negative one first."""
     x = np.column_stack([np.ones(len(x)), x])
-    w = np.zeros(x.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(w)), x.T @ (y - p) - 0.1 * w)
-        w += step
-        if np.abs(step).max() < 1e-6:
-            break
-    return w
+    used = np.arange(x.shape[1])
+    while True:
+        z, w = x[:, used], np.zeros(len(used))
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
+            step = np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + 0.1 * np.eye(len(w)), z.T @ (y - p) - 0.1 * w)
+            w += step
+            if np.abs(step).max() < 1e-6:
+                break
+        if w[1:].min(initial=0.0) >= 0:
+            weights = np.zeros(x.shape[1])
+            weights[used] = w
+            return weights
+        used = np.delete(used, 1 + w[1:].argmin())
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", max_labelled: int = MAX_LABELLED) -> DataFrame:
@@ -187,12 +269,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     curve = None
     if model and 0 < share < 1:
         other = texts.join(F.broadcast(sample.filter("for_curve").select("key", "label")), "key")
-        features = other.select("key", "text").mapInArrow(_add_features(model), "key long, top double, mean double")
+        features = other.select("key", "text").mapInArrow(_add_features(model), _SPARK_FEATURES)
         seen = features.join(sample.select("key", "label"), "key").toPandas()
         if seen["label"].nunique() == 2:
-            curve = _fit_curve(seen[["top", "mean"]].to_numpy(), seen["label"].to_numpy(float))
+            curve = _fit_curve(seen[_FEATURES].to_numpy(), seen["label"].to_numpy(float))
     if curve is None:
         return texts.select(F.col("key").alias(key), F.lit(float(share)).alias("score"))
-    scored = texts.mapInArrow(_add_features(model), "key long, top double, mean double")
-    z = F.lit(float(curve[0])) + float(curve[1]) * F.col("top") + float(curve[2]) * F.col("mean")
+    scored = texts.mapInArrow(_add_features(model), _SPARK_FEATURES)
+    z = sum((float(weight) * F.col(name) for weight, name in zip(curve[1:], _FEATURES)), F.lit(float(curve[0])))
     return scored.select(F.col("key").alias(key), (1 / (1 + F.exp(-z))).alias("score"))

@@ -31,6 +31,21 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r["score"] for r in score_toxicity(table, table.limit(0)).collect()} == {0.0}
 
 
+def test_toxic_expressions_of_ordinary_words(spark):
+    """Made-up texts of one vocabulary: in toxic ones "w3" stands right before "w7", in others never."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(600):
+        words = [f"w{k}" for k in rng.permutation(20) if k != 7]
+        after = words.index("w3") + 1
+        words.insert(after if i % 2 else (after + 5) % 19, "w7")
+        rows.append((i, " ".join(words), i % 2))
+    assert all(("w3 w7" in text) == bool(toxic) for _, text, toxic in rows)
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in score_toxicity(table, table.filter("doc_id < 400")).collect()}
+    assert np.mean([(scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows if i >= 400]) > 0.95
+
+
 def test_quality_from_good_examples_only(spark):
     rng = np.random.default_rng(2)
     rows = _texts(rng, 600, lambda words, good: " ".join(words) if good else " ".join(w.upper() + "!!" for w in words))
