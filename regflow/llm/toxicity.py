@@ -38,6 +38,7 @@ GRAM = 5  # characters a model predicts from: the last of each five, given the f
 DISCOUNT = 0.75
 TOP = 3
 MIN_DOCUMENTS = 2  # labelled documents with two neighbouring words, below which nothing is learnt from them
+LEAST_RATIO = 0.1  # log-likelihood ratio of neighbouring words, below which both models count as equal
 MAX_LABELLED = 20_000
 
 _GRAMS = pa.schema([("gram", pa.int64()), ("context", pa.int64()), ("low", pa.int64()), ("low_context", pa.int64()), ("toxic", pa.int64()), ("ordinary", pa.int64())])
@@ -163,8 +164,14 @@ def _fit_pairs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     shared = (F.col("toxic") + F.col("ordinary")) / (F.col("sum_toxic") + F.col("sum_ordinary"))
     ratio = F.log(_likelihood("toxic", shared) / _likelihood("ordinary", shared))
     learnt = pairs.filter(F.col("toxic") + F.col("ordinary") >= MIN_DOCUMENTS).join(contexts, "context")
-    values = learnt.groupBy("pair").agg(F.max(ratio).alias("v")).toPandas().sort_values("pair")
-    return values["pair"].to_numpy(np.int64), values["v"].to_numpy(float)
+    return _sorted_table(learnt.groupBy("pair").agg(F.max(ratio).alias("v")).filter(F.abs("v") >= LEAST_RATIO))
+
+
+def _sorted_table(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Both columns of a table of bounded size, ordered by the first."""
+    keys, numbers = (c.to_numpy() for c in values.toArrow().columns)
+    order = keys.argsort()
+    return keys[order], numbers[order]
 
 
 def _likelihood(c: str, lower: Column) -> Column:
@@ -191,11 +198,11 @@ def _fit_models(docs: DataFrame, labelled: DataFrame) -> _Model | None:
         return F.when(F.col(f"sum_{c}") > 0, DISCOUNT * F.col(f"kinds_{c}") / F.col(f"sum_{c}")).otherwise(F.lit(1.0))
 
     # Both tables hold windows of the bounded labelled rows only, so their size is bounded too.
-    values = table.select("gram", F.log(_likelihood("toxic", lower) / _likelihood("ordinary", lower)).alias("v")).toPandas().sort_values("gram")
-    unseen = contexts.select("context", F.log(rest("toxic") / rest("ordinary")).alias("v")).toPandas().sort_values("context")
-    if values.empty:
+    values = _sorted_table(table.select("gram", F.log(_likelihood("toxic", lower) / _likelihood("ordinary", lower)).alias("v")))
+    unseen = _sorted_table(contexts.select("context", F.log(rest("toxic") / rest("ordinary")).alias("v")))
+    if not len(values[0]):
         return None
-    return _Model(values["gram"].to_numpy(), values["v"].to_numpy(), unseen["context"].to_numpy(), unseen["v"].to_numpy(), *_fit_pairs(docs.join(F.broadcast(labelled), "key").select("text", "label")))
+    return _Model(*values, *unseen, *_fit_pairs(docs.join(F.broadcast(labelled), "key").select("text", "label")))
 
 
 def _add_features(model: _Model):
