@@ -22,3 +22,8 @@ def _shuffles(frame) -> list[str]:
 def test_values_travel_to_their_pivot_group_once(spark, smallest_dir, query, keys):
     by_group = [k for k in _shuffles(query(spark, smallest_dir)) if k.count("#") >= keys and "asset_id" not in k]
     assert len(by_group) == 1
+
+
+def test_assets_of_a_group_are_found_without_sorting_all_values(spark, smallest_dir):
+    aggregates = re.findall(r"SortAggregate\(key=\[(.*?)\]", _plan(register.collapsed_pivot_groups(spark, smallest_dir)))
+    assert not [keys for keys in aggregates if "asset_id" in keys]
