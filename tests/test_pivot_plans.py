@@ -27,3 +27,14 @@ def test_values_travel_to_their_pivot_group_once(spark, smallest_dir, query, key
 def test_assets_of_a_group_are_found_without_sorting_all_values(spark, smallest_dir):
     aggregates = re.findall(r"SortAggregate\(key=\[(.*?)\]", _plan(register.collapsed_pivot_groups(spark, smallest_dir)))
     assert not [keys for keys in aggregates if "asset_id" in keys]
+
+
+def test_only_codes_travel_to_the_assets(spark, smallest_dir):
+    """Long notes are judged where they are read; without broadcasts, each join shuffles its rows."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(register.field_quality_report(spark, smallest_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"Exchange hashpartitioning\([^\n]*asset_id[^\n]*\n[^\n]*Project [^\n]* AS _fits", plan)
