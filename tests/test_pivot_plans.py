@@ -7,6 +7,7 @@ import re
 import pytest
 
 from regflow.plans import register
+from regflow.plans.type_tables import asset_states
 
 
 def _plan(frame) -> str:
@@ -38,3 +39,8 @@ def test_only_codes_travel_to_the_assets(spark, smallest_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert re.search(r"Exchange hashpartitioning\([^\n]*asset_id[^\n]*\n[^\n]*Project [^\n]* AS _fits", plan)
+
+
+def test_states_are_compared_where_the_join_left_the_values(spark, smallest_dir):
+    by_asset = register.decoded_long(spark, smallest_dir).repartition("asset_id")
+    assert _shuffles(asset_states(by_asset)) == _shuffles(register.decoded_long(spark, smallest_dir))
