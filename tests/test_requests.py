@@ -16,6 +16,7 @@ from regflow.operators.filters import Filter, filter_template, stringify
 from regflow.operators.messages import with_envelope
 from regflow.operators.pivot import ATTRIBUTE_KEYS, IDENTITY_KEYS, discover_fields, label_key
 from regflow.plans import requests as rp
+from regflow.sources.sinks import export_named_json
 from tests.helpers import canon
 
 
@@ -200,3 +201,9 @@ def test_exports_have_lasting_names_and_are_written_once(spark, tmp_path):
     assert odd == "inst_a/b:c" and second.startswith("installations-inst_a_b_c-2-") and third == "installations-inst_bø-2.json"
     assert sorted(p.name for p in tmp_path.iterdir()) == sorted([first, second, third])
     assert [json.loads(r.value) for r in spark.read.text(str(tmp_path / third)).collect()] == [{"a": "y", "load_time": "2024-05-06 00:00:00"}]
+
+
+def test_an_export_fills_few_files(spark, tmp_path):
+    """The objects are made up for the test and lie in eight parts."""
+    export_named_json(spark.range(0, 800, 1, 8).select(F.lit("people-1.json").alias("file_name"), F.lit("{}").alias("value")), str(tmp_path))
+    assert len(list(tmp_path.glob("people-1.json/part-*"))) == 1
