@@ -3,13 +3,16 @@ rows are made up for the tests."""
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from regflow.llm.main_text import extract_main_text, main_text
 from regflow.llm.neighbours import nearest_neighbours
 from regflow.llm.quality import score_quality
-from regflow.llm.toxicity import score_toxicity
+from regflow.llm.toxicity import _count_grams, score_toxicity
 
 
 def _texts(rng, n: int, extra) -> list[tuple[int, str, int]]:
@@ -104,3 +107,15 @@ def test_of_equally_near_vectors_the_smallest_ids_are_found(spark):
     rows = [(0, [1.0] + [0.0] * 60)] + [(i, [1.0] + [float(i == j) for j in range(1, 61)]) for i in range(1, 61)]
     got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4), F.col("vec_id") == 0).collect()
     assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"])] == list(range(1, 11))
+
+
+def test_counting_windows_holds_few_words_at_once():
+    """One made-up text of 150,000 words from four characters, so that few windows differ."""
+    text = " ".join(np.base_repr(i, 4) for i in range(150_000))
+    batch = pa.RecordBatch.from_pydict({"text": [text], "label": pa.array([1], pa.int32())})
+    tracemalloc.start()
+    counts = pa.Table.from_batches(_count_grams(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(counts["gram"].unique()) == counts.num_rows
+    assert peak < 80e6
