@@ -7,9 +7,11 @@ import hashlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import regflow.llm.near_duplicates as near_duplicates_module
 from regflow.llm import queries
@@ -19,7 +21,7 @@ from regflow.llm.decontamination import contaminated_documents
 from regflow.llm.near_duplicates import near_duplicates
 from regflow.llm.repeated_text import LENGTH, repeated_strings
 from regflow.llm.secret_scan import find_secrets, mask_secrets, scan_unseen
-from regflow.llm.token_files import code_lengths, read_token_files, read_tokenizer, write_token_files
+from regflow.llm.token_files import _for_plain_words, _WordIds, code_lengths, read_token_files, read_tokenizer, write_token_files
 from regflow.session import scratch_path
 
 RNG = np.random.default_rng(5)
@@ -187,3 +189,14 @@ def test_code_lengths_are_short_and_limited():
     lengths = code_lengths(np.array([2**i for i in range(20)]), longest=8)
     assert lengths.max() == 8 and (0.5**lengths).sum() == 1
     assert code_lengths(np.array([1, 1, 2, 4])).tolist() == [3, 3, 2, 1]
+
+
+def test_plain_words_get_the_librarys_ids():
+    library = Tokenizer.from_str(read_tokenizer())
+    words = {"word", "Word", "WORD,", "it's", "naïve", "Ünï!", "x", "...", "", "tokens.\"", *WORDS}
+    known = _WordIds(read_tokenizer())
+    known.learn(words)
+    assert known.plain
+    assert {w: np.frombuffer(known[w], "<u4").tolist() for w in words} == {w: library.encode(w, add_special_tokens=False).ids for w in words}
+    library.normalizer = None  # capitals then have ids of their own
+    assert _for_plain_words(library) is None
