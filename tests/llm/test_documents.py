@@ -19,7 +19,7 @@ from regflow.llm.byte_bpe import SPLIT_PATTERN, decode, encode, read_ranks
 from regflow.llm.components import connected_components
 from regflow.llm.decontamination import contaminated_documents
 from regflow.llm.near_duplicates import near_duplicates
-from regflow.llm.repeated_text import LENGTH, repeated_strings
+from regflow.llm.repeated_text import LENGTH, _name, _name_zones, repeated_strings, sampled_positions
 from regflow.llm.secret_scan import find_secrets, mask_secrets, scan_unseen
 from regflow.llm.token_files import _for_plain_words, _WordIds, code_lengths, read_token_files, read_tokenizer, write_token_files
 from regflow.session import scratch_path
@@ -200,3 +200,13 @@ def test_plain_words_get_the_librarys_ids():
     assert {w: np.frombuffer(known[w], "<u4").tolist() for w in words} == {w: library.encode(w, add_special_tokens=False).ids for w in words}
     library.normalizer = None  # capitals then have ids of their own
     assert _for_plain_words(library) is None
+
+
+def test_names_of_zones_are_short_and_tell_zones_apart():
+    text = prose(300)
+    places = sampled_positions(text.encode())[0].tolist()
+    batch = pa.RecordBatch.from_pydict({"code": [1], "text": [text], "places": [places]})
+    zones = pa.Table.from_batches(_name_zones(iter([batch]))).to_pylist()
+    assert len({z["shared"] for z in zones}) == len(zones) > 1
+    assert {len(z[c]) for z in zones for c in ("shared", "whole") if z[c]} == {16}
+    assert _name(b"aa", 0, 1, 0) == _name(b"aa", 1, 2, 0) != _name(b"aa", 0, 1, 1)
