@@ -202,6 +202,17 @@ def test_plain_words_get_the_librarys_ids():
     assert _for_plain_words(library) is None
 
 
+def test_words_that_differ_by_case_are_encoded_once():
+    library = Tokenizer.from_str(read_tokenizer())
+    known = _WordIds(read_tokenizer())
+    assert known.words("Été ÉTÉ\nété") == ["été"] * 3
+    assert known.words("İstanbul ΟΔΟΣ") == ["İstanbul", "ΟΔΟΣ"]  # lower case isn't one letter for one there
+    for text in ("Été ÉTÉ, été! µ² ªº ß\xa0ÿ x\tY", "İstanbul ΟΔΟΣ. Word\r\nWORD's", "e\u0301 É \u0345A"):
+        words = known.words(text)
+        known.learn(set(words))
+        assert np.frombuffer(b"".join(known[w] for w in words), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_names_of_zones_are_short_and_tell_zones_apart():
     text = prose(300)
     places = sampled_positions(text.encode())[0].tolist()
