@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from regflow.llm.main_text import extract_main_text, main_text
 from regflow.llm.neighbours import nearest_neighbours
 from regflow.llm.quality import score_quality
-from regflow.llm.toxicity import _count_grams, score_toxicity
+from regflow.llm.toxicity import _add_features, _count_grams, _Model, _Table, score_toxicity
 
 
 def _texts(rng, n: int, extra) -> list[tuple[int, str, int]]:
@@ -34,6 +34,39 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r["score"] for r in score_toxicity(table, table.limit(0)).collect()} == {0.0}
 
 
+def test_scoring_looks_words_up_once_for_many_texts():
+    """Figures of texts that share words, against each text's own; tables are read a few times in all."""
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list("abcdefgh"), 4)) for _ in range(300)]
+    texts = [None, "", "one", *(" ".join(rng.choice(words, rng.integers(1, 60))) for _ in range(300)), " "]
+    keys = np.unique(rng.integers(-(2**63), 2**63 - 1, 5000))
+    table = _Table(keys, rng.normal(size=len(keys)))
+    wanted = np.concatenate([keys, keys - 1, keys + 1, [-(2**63), 2**63 - 1]])
+    found, values = table.find(wanted)
+    assert found.tolist() == np.isin(wanted, keys).tolist() and np.array_equal(values[found], table.values[np.searchsorted(keys, wanted[found])])
+
+    class Counted(_Model):
+        calls = 0
+
+        def scores(self, words):
+            return np.array([sum(map(ord, w)) % 101 - 50.0 for w in words])
+
+        def pair_scores(self, codes):
+            Counted.calls += 1
+            return (codes[:-1] % np.uint64(7)).astype(float) - (codes[1:] % np.uint64(5)).astype(float)
+
+    def figures(some):
+        batch = pa.RecordBatch.from_pydict({"key": pa.array(range(len(some)), pa.int64()), "text": pa.array(some, pa.string())})
+        return [tuple(r.values())[1:] for b in _add_features(Counted(table, table, table))(iter([batch])) for r in b.to_pylist()]
+
+    together = figures(texts)
+    assert Counted.calls == 1
+    assert together == [figures([text])[0] for text in texts]
+    for text, (_, worst, three, _) in zip(texts, together):
+        best = sorted((sum(map(ord, w)) % 101 - 50.0 for w in set((text or "").split())), reverse=True)[:3]
+        assert (worst, three) == ((best[0], sum(best) / 3) if best else (0.0, 0.0))
+
+
 def test_toxic_expressions_of_ordinary_words(spark):
     """Made-up texts of one vocabulary: in toxic ones "w3" stands right before "w7", in others never."""
     rng = np.random.default_rng(4)
